@@ -1,0 +1,18 @@
+"""DuckDB SQL that states what several jobs return, used to check them.
+
+Each constant is a query over the raw tables registered as views under
+their names. They restate the rules independently of the Spark code.
+"""
+
+from __future__ import annotations
+
+# Whitespace tokens: runs of characters other than space, tab, LF, CR, FF.
+WORD_COUNT_SQL = r"""
+SELECT w AS word, count(*)::BIGINT AS cnt
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS w FROM corpus_lines)
+GROUP BY w
+"""
+
+
+def reference_sql() -> dict[str, str]:
+    return {"word_count": WORD_COUNT_SQL}
