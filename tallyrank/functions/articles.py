@@ -31,7 +31,7 @@ def trim_control(field: Column) -> Column:
 
 def dump_fields(line: Column) -> Column:
     """array<string> of tab-separated fields, trailing empty fields dropped."""
-    return F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
+    return F.split(F.rtrim(line, F.lit("\t")), "\t", -1)
 
 
 def parsed_id(first_field: Column) -> Column:

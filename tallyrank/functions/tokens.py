@@ -76,7 +76,12 @@ def split_lines(text: Column) -> Column:
     A final break does not start an extra empty line; null or empty text
     gives no lines.
     """
-    body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
+    n = F.length(text)
+    body = (
+        F.when(text.endswith("\r\n"), F.substring(text, F.lit(1), n - 2))
+        .when(text.endswith("\n") | text.endswith("\r"), F.substring(text, F.lit(1), n - 1))
+        .otherwise(text)
+    )
     return F.when(
         text.isNull() | (text == F.lit("")), F.array().cast("array<string>")
     ).otherwise(F.split(body, LINE_BREAK, -1))

@@ -73,13 +73,22 @@ def link_round(edges: DataFrame, ranks: DataFrame, reset: float = RESET) -> Data
 
 
 def link_pagerank_rounds(
-    distinct_pairs: DataFrame, iterations: int = ITERATIONS, reset: float = RESET
+    distinct_pairs: DataFrame,
+    iterations: int = ITERATIONS,
+    reset: float = RESET,
+    materialize_each: bool = False,
 ) -> Iterator[DataFrame]:
-    """Ranks after each round 1..iterations (lazy DataFrames of title, rank)."""
-    edges = link_edges(distinct_pairs).persist()
+    """Ranks after each round 1..iterations (DataFrames of title, rank).
+
+    The edge table is checkpointed once. With ``materialize_each`` every
+    round is checkpointed too, for callers that read several rounds.
+    """
+    edges = cut_lineage(link_edges(distinct_pairs))
     ranks = link_initial_ranks(edges)
     for _ in range(iterations):
         ranks = link_round(edges, ranks, reset)
+        if materialize_each:
+            ranks = cut_lineage(ranks)
         yield ranks
 
 
@@ -101,7 +110,9 @@ def link_pagerank_by_round(
     """title, round_no, rank for every round in which the page holds a rank."""
     frames = [
         r.withColumn("round_no", F.lit(i).cast("int"))
-        for i, r in enumerate(link_pagerank_rounds(distinct_pairs, iterations, reset), start=1)
+        for i, r in enumerate(
+            link_pagerank_rounds(distinct_pairs, iterations, reset, materialize_each=True), start=1
+        )
     ]
     out = frames[0]
     for f in frames[1:]:
@@ -148,12 +159,12 @@ def graph_pagerank_unscaled(
     """vid, rank after ``iterations`` rounds, every kept vertex starting at 1.0."""
     if iterations < 1:
         raise ValueError("graph PageRank needs at least one round")
-    ids = kept.select("vid")
-    edges = graph_edges(pruned).persist()
+    ids = cut_lineage(kept.select("vid"))
+    edges = cut_lineage(graph_edges(pruned))
     ranks = ids.withColumn("rank", F.lit(1.0))
     for _ in range(iterations):
         ranks = _spread_round(ids, edges, ranks, None, reset)
-    return ranks
+    return cut_lineage(ranks)
 
 
 def scaled_to_count(ranks: DataFrame) -> DataFrame:
@@ -313,7 +324,7 @@ def link_pagerank_resumable(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Link PageRank whose every round is persisted under ``state_dir``."""
-    edges = link_edges(distinct_pairs).persist()
+    edges = cut_lineage(link_edges(distinct_pairs))
     return resumable_rounds(
         spark,
         state_dir,
@@ -334,8 +345,8 @@ def graph_pagerank_resumable(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Graph PageRank whose unscaled ranks are persisted every round; rescaled once at the end."""
-    ids = kept.select("vid")
-    edges = graph_edges(pruned).persist()
+    ids = cut_lineage(kept.select("vid"))
+    edges = cut_lineage(graph_edges(pruned))
     unscaled = resumable_rounds(
         spark,
         state_dir,

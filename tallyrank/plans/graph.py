@@ -18,6 +18,7 @@ from tallyrank.operators import graph as G
 from tallyrank.operators import links as L
 from tallyrank.operators import pagerank as PR
 from tallyrank.operators import ranking, sketches, snapshots, traversal
+from tallyrank.plans import links as links_sql
 from tallyrank.plans.links import articles, merge_snapshots
 from tallyrank.session import work_folder
 from tallyrank.sources.sinks import write_rank_report, write_table
@@ -296,3 +297,93 @@ def pagerank_graph_resume(
     g = _graph(spark, data_dir)
     unscaled = PR.graph_pagerank_resumable(spark, g.kept, g.pruned, state, stop_after=stop_after)
     return PR.with_titles(PR.scaled_to_count(unscaled), g.kept)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the jobs above.
+# ---------------------------------------------------------------------------
+
+
+def _hash32_sql(expr: str) -> str:
+    """31-multiplier hash of a string expression over its characters (BMP titles)."""
+    return f"""(SELECT CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END FROM (
+        SELECT list_reduce(list_transform(string_split({expr}, ''), lambda c: ord(c)::BIGINT),
+                           lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT) AS h))"""
+
+
+_KEY = "replace(lower({0}), ' ', '')"
+
+# Kept vertices and kept edge multiplicities of the page graph.
+PAGE_GRAPH_SQL = f"""
+a AS ({links_sql.READ_ARTICLES_SQL}),
+l AS ({links_sql.EXTRACT_LINKS_SQL}),
+v AS (SELECT {_hash32_sql(_KEY.format('title'))} AS vid, title FROM a),
+kept AS (SELECT vid, min(title) AS title FROM v WHERE title <> '' GROUP BY vid),
+e AS (SELECT {_hash32_sql(_KEY.format('src'))} AS src_vid, {_hash32_sql(_KEY.format('dst'))} AS dst_vid FROM l),
+pruned AS (SELECT src_vid, dst_vid, count(*)::BIGINT AS multiplicity FROM e
+           WHERE src_vid IN (SELECT vid FROM kept) AND dst_vid IN (SELECT vid FROM kept)
+           GROUP BY ALL)
+"""
+
+PRUNE_GRAPH_SQL = f"WITH {PAGE_GRAPH_SQL} SELECT * FROM pruned"
+
+OUT_DEGREE_DISTRIBUTION_SQL = f"""
+WITH {PAGE_GRAPH_SQL},
+d AS (SELECT k.vid, coalesce(sum(p.multiplicity), 0)::BIGINT AS out_degree
+      FROM kept k LEFT JOIN pruned p ON p.src_vid = k.vid GROUP BY k.vid)
+SELECT out_degree, count(*)::BIGINT AS n_vertices FROM d GROUP BY out_degree
+"""
+
+RECIPROCAL_LINKS_SQL = f"""
+WITH {PAGE_GRAPH_SQL}
+SELECT f.src_vid AS vid_a, f.dst_vid AS vid_b, f.multiplicity AS n_ab, b.multiplicity AS n_ba
+FROM pruned f JOIN pruned b ON f.src_vid = b.dst_vid AND f.dst_vid = b.src_vid
+WHERE f.src_vid < f.dst_vid
+"""
+
+
+def _graph_rounds_sql(rounds: int) -> str:
+    parts = [
+        "w AS MATERIALIZED (SELECT p.src_vid, p.dst_vid, p.multiplicity / d.o AS share FROM pruned p "
+        "JOIN (SELECT src_vid, sum(multiplicity) AS o FROM pruned GROUP BY src_vid) d USING (src_vid))",
+        "r0 AS (SELECT vid, 1.0::DOUBLE AS rank FROM kept)",
+    ]
+    for i in range(1, rounds + 1):
+        parts.append(
+            f"r{i} AS (SELECT k.vid, 0.15 + 0.85 * coalesce(c.s, 0.0) AS rank FROM kept k LEFT JOIN "
+            f"(SELECT w.dst_vid AS vid, sum(r.rank * w.share) AS s FROM w JOIN r{i - 1} r "
+            f"ON w.src_vid = r.vid GROUP BY w.dst_vid) c USING (vid))"
+        )
+    return ",\n".join(parts)
+
+
+PAGERANK_GRAPH_ALL_SQL = f"""
+WITH {PAGE_GRAPH_SQL},
+{_graph_rounds_sql(5)}
+SELECT r5.vid, kept.title, r5.rank * (SELECT count(*) FROM r5) / (SELECT sum(rank) FROM r5) AS rank
+FROM r5 JOIN kept USING (vid)
+"""
+
+
+def _link_rounds_sql(rounds: int) -> str:
+    parts = [
+        f"dl AS MATERIALIZED ({links_sql.DISTINCT_LINKS_SQL})",
+        "w AS MATERIALIZED (SELECT dl.src, dl.dst, 1.0 / d.o AS share FROM dl "
+        "JOIN (SELECT src, count(*) AS o FROM dl GROUP BY src) d USING (src))",
+        "r0 AS (SELECT DISTINCT src AS title, 1.0::DOUBLE AS rank FROM dl)",
+    ]
+    for i in range(1, rounds + 1):
+        parts.append(
+            f"r{i} AS (SELECT w.dst AS title, 0.15 + 0.85 * sum(r.rank * w.share) AS rank "
+            f"FROM w JOIN r{i - 1} r ON w.src = r.title GROUP BY w.dst)"
+        )
+    return ",\n".join(parts)
+
+
+PAGERANK_LINK_ALL_SQL = f"WITH {_link_rounds_sql(5)} SELECT title, rank FROM r5"
+
+RANKS_PER_ITERATION_SQL = f"""
+WITH {_link_rounds_sql(5)}
+""" + " UNION ALL ".join(
+    f"SELECT {i}::INT AS round_no, count(*)::BIGINT AS n_ranked FROM r{i}" for i in range(1, 6)
+)

@@ -124,3 +124,99 @@ def latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_changes(articles(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the jobs above.
+# ---------------------------------------------------------------------------
+
+# Every dump line with its status and, for articles, id, title and xml.
+CLASSIFIED_LINES_SQL = r"""
+WITH f AS (SELECT path, line_no, dumped_at, line,
+                  string_split(rtrim(line, chr(9)), chr(9)) AS fs FROM article_dump),
+c AS (SELECT *, len(fs) AS n,
+             regexp_replace(fs[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f0 FROM f)
+SELECT path, line_no, dumped_at,
+       CASE WHEN line IS NULL OR n < 2 THEN 'skipped'
+            WHEN n < 4 THEN 'malformed'
+            WHEN NOT regexp_full_match(f0, '[+-]?[0-9]+') OR TRY_CAST(f0 AS BIGINT) IS NULL
+            THEN 'malformed'
+            ELSE 'article' END AS status,
+       TRY_CAST(f0 AS BIGINT) AS id,
+       regexp_replace(fs[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS title,
+       regexp_replace(fs[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS xml
+FROM c
+"""
+
+READ_ARTICLES_SQL = f"""
+SELECT path, line_no, dumped_at, id, title, xml FROM ({CLASSIFIED_LINES_SQL}) WHERE status = 'article'
+"""
+
+ARTICLE_LINE_VALIDATION_SQL = f"SELECT path, line_no, status FROM ({CLASSIFIED_LINES_SQL})"
+
+# Link occurrences: shortest non-empty runs without line terminators between the tags.
+EXTRACT_LINKS_SQL = rf"""
+WITH a AS ({READ_ARTICLES_SQL}),
+m AS (SELECT path, line_no, title,
+             regexp_extract_all(xml, '<target>[^\n\r\x{{85}}\x{{2028}}\x{{2029}}]+?</target>') AS ms
+      FROM a)
+SELECT path, line_no, unnest(range(1, len(ms) + 1))::INT AS n, title AS src,
+       replace(replace(unnest(ms), '<target>', ''), '</target>', '') AS dst
+FROM m
+"""
+
+DISTINCT_LINKS_SQL = f"SELECT DISTINCT src, dst FROM ({EXTRACT_LINKS_SQL})"
+
+ADJACENCY_LISTS_SQL = f"""
+SELECT src, list_sort(list(dst)) AS dsts, count(*)::BIGINT AS out_degree
+FROM ({DISTINCT_LINKS_SQL}) GROUP BY src
+"""
+
+LINK_STATS_SQL = f"""
+WITH l AS ({EXTRACT_LINKS_SQL})
+SELECT (SELECT count(*) FROM ({READ_ARTICLES_SQL}))::BIGINT AS n_articles,
+       count(DISTINCT src)::BIGINT AS n_sources, count(*)::BIGINT AS n_links,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM l))::BIGINT AS n_distinct_links
+FROM l
+"""
+
+LINK_IN_DEGREE_SQL = f"""
+WITH l AS ({EXTRACT_LINKS_SQL}), t AS (SELECT DISTINCT title FROM ({READ_ARTICLES_SQL}))
+SELECT dst, count(DISTINCT src)::BIGINT AS n_sources, count(*)::BIGINT AS n_links,
+       dst IN (SELECT title FROM t) AS has_article
+FROM l GROUP BY dst
+"""
+
+WANTED_PAGES_SQL = f"""
+SELECT dst, n_sources, n_links FROM ({LINK_IN_DEGREE_SQL}) WHERE NOT has_article
+"""
+
+ORPHAN_PAGES_SQL = f"""
+SELECT DISTINCT title FROM ({READ_ARTICLES_SQL})
+WHERE title <> '' AND title NOT IN (SELECT dst FROM ({EXTRACT_LINKS_SQL}) WHERE src <> dst)
+"""
+
+DEAD_END_PAGES_SQL = f"""
+WITH a AS ({READ_ARTICLES_SQL}), l AS (SELECT DISTINCT path, line_no FROM ({EXTRACT_LINKS_SQL}))
+SELECT title, count(*)::BIGINT AS n_rows FROM a
+WHERE title <> '' GROUP BY title
+HAVING count(*) FILTER (WHERE (path, line_no) IN (SELECT (path, line_no) FROM l)) = 0
+"""
+
+SELF_LINKS_SQL = f"""
+SELECT src, count(*)::BIGINT AS n_links FROM ({EXTRACT_LINKS_SQL}) WHERE src = dst GROUP BY src
+"""
+
+DUPLICATE_ARTICLE_IDS_SQL = f"""
+SELECT id, count(*)::BIGINT AS n_rows, count(DISTINCT (title, xml))::BIGINT AS n_versions,
+       count(DISTINCT title)::BIGINT AS n_titles, count(DISTINCT dumped_at)::BIGINT AS n_snapshots
+FROM ({READ_ARTICLES_SQL}) GROUP BY id HAVING count(*) >= 2
+"""
+
+TITLE_SPELLING_VARIANTS_SQL = f"""
+WITH l AS ({EXTRACT_LINKS_SQL}), a AS ({READ_ARTICLES_SQL})
+SELECT dst, replace(lower(dst), ' ', '') AS page_key, count(*)::BIGINT AS n_links FROM l
+WHERE dst NOT IN (SELECT title FROM a)
+  AND replace(lower(dst), ' ', '') IN (SELECT replace(lower(title), ' ', '') FROM a WHERE title <> '')
+GROUP BY dst
+"""

@@ -117,3 +117,88 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_items(tokens, "word", support=0.001, error=0.0001).select(
         "word", F.col("cnt_estimate").cast("double")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the jobs above.
+# ---------------------------------------------------------------------------
+
+# Whitespace tokens of each corpus line.
+_TOKENS_SQL = r"""(SELECT path, byte_offset, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS w
+                   FROM corpus_lines)"""
+
+# Word-boundary tokens: word runs isolated between LF marks, empty pieces dropped.
+_BOUNDARY = r"""list_filter(string_split(regexp_replace({col},
+    '[ \t\n\x0B\f\r]*([\p{{L}}\p{{Nd}}\p{{Mn}}_]+)[ \t\n\x0B\f\r]*', chr(10) || '\1' || chr(10), 'g'),
+    chr(10)), lambda x: x <> '')"""
+
+_DICTIONARY_SQL = f"""(SELECT DISTINCT unnest({_BOUNDARY.format(col='line')}) AS word FROM dictionary_lines)"""
+_CORPUS_BOUNDARY_SQL = f"""(SELECT unnest({_BOUNDARY.format(col='line')}) AS word FROM corpus_lines)"""
+
+WORD_COUNT_SQL = f"SELECT w AS word, count(*)::BIGINT AS cnt FROM {_TOKENS_SQL} GROUP BY w"
+
+BIGRAM_COUNT_SQL = r"""
+WITH t AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM corpus_lines),
+p AS (SELECT toks[i] || ' ' || toks[i + 1] AS bigram FROM t, range(1, len(toks)) r(i))
+SELECT bigram, count(*)::BIGINT AS cnt FROM p GROUP BY bigram
+"""
+
+BOUNDARY_TOKEN_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS cnt FROM {_CORPUS_BOUNDARY_SQL} GROUP BY word"
+
+DICTIONARY_WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS cnt FROM {_CORPUS_BOUNDARY_SQL}
+WHERE word IN (SELECT word FROM {_DICTIONARY_SQL}) GROUP BY word
+"""
+
+WORD_COUNT_EXCLUDING_DICTIONARY_SQL = f"""
+SELECT word, count(*)::BIGINT AS cnt FROM {_CORPUS_BOUNDARY_SQL}
+WHERE word NOT IN (SELECT word FROM {_DICTIONARY_SQL}) GROUP BY word
+"""
+
+DICTIONARY_COVERAGE_SQL = f"""
+WITH c AS (SELECT word, count(*)::BIGINT AS cnt FROM {_CORPUS_BOUNDARY_SQL} GROUP BY word)
+SELECT d.word, coalesce(c.cnt, 0)::BIGINT AS cnt, coalesce(c.cnt, 0) > 0 AS in_corpus
+FROM {_DICTIONARY_SQL} d LEFT JOIN c USING (word)
+"""
+
+READ_DICTIONARY_SQL = f"SELECT word FROM {_DICTIONARY_SQL}"
+
+DICTIONARY_WORD_COUNT_DOCUMENTS_SQL = r"""
+WITH dl AS (SELECT unnest(string_split(regexp_replace(text, '(\r\n|\r|\n)$', ''), chr(10))) AS line
+            FROM (SELECT regexp_replace(text, '\r\n|\r', chr(10), 'g') AS text FROM documents
+                  WHERE text IS NOT NULL AND text <> '')),
+bl AS (SELECT unnest(string_split(regexp_replace(text, '(\r\n|\r|\n)$', ''), chr(10))) AS line
+       FROM (SELECT regexp_replace(text, '\r\n|\r', chr(10), 'g') AS text FROM benchmark
+             WHERE text IS NOT NULL AND text <> '')),
+""" + f"""
+dw AS (SELECT unnest({_BOUNDARY.format(col='line')}) AS word FROM dl),
+bw AS (SELECT DISTINCT unnest({_BOUNDARY.format(col='line')}) AS word FROM bl)
+SELECT word, count(*)::BIGINT AS cnt FROM dw WHERE word IN (SELECT word FROM bw) GROUP BY word
+"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = f"""
+SELECT w AS word, count(DISTINCT path)::BIGINT AS n_files, count(*)::BIGINT AS cnt
+FROM {_TOKENS_SQL} GROUP BY w
+"""
+
+CORPUS_STATS_SQL = r"""
+WITH t AS (SELECT path, line, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM corpus_lines),
+p AS (SELECT toks[i] || ' ' || toks[i + 1] AS bigram FROM t, range(1, len(toks)) r(i)),
+w AS (SELECT unnest(toks) AS w FROM t)
+SELECT count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE line IS NULL)::BIGINT AS n_null_lines,
+       count(*) FILTER (WHERE line IS NOT NULL AND len(toks) = 0)::BIGINT AS n_blank_lines,
+       count(DISTINCT path)::BIGINT AS n_files,
+       coalesce(sum(len(toks)), 0)::BIGINT AS n_tokens,
+       (SELECT count(DISTINCT w) FROM w)::BIGINT AS n_distinct_words,
+       coalesce(sum(greatest(len(toks) - 1, 0)), 0)::BIGINT AS n_bigrams,
+       (SELECT count(DISTINCT bigram) FROM p)::BIGINT AS n_distinct_bigrams
+FROM t
+"""
+
+BIGRAM_NEXT_WORD_PROBABILITY_SQL = r"""
+WITH t AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks FROM corpus_lines),
+p AS (SELECT toks[i] AS first_word, toks[i + 1] AS next_word FROM t, range(1, len(toks)) r(i)),
+c AS (SELECT first_word, next_word, count(*)::BIGINT AS cnt FROM p GROUP BY ALL)
+SELECT first_word, next_word, cnt, cnt / sum(cnt) OVER (PARTITION BY first_word) AS prob FROM c
+"""

@@ -25,24 +25,32 @@ MALFORMED = "malformed"
 
 
 def classify_dump_lines(dump: DataFrame) -> DataFrame:
-    """Every dump line with status, reason and, for articles, id, title, xml."""
-    fields = dump_fields(F.col("line"))
+    """Every dump line with status, reason and, for articles, id, title, xml.
+
+    The fields are split once into their own column, so the split of a long
+    line is not repeated for each value derived from it.
+    """
+    split = dump.select(
+        "path", "line_no", "dumped_at", "line", dump_fields(F.col("line")).alias("_fields")
+    )
+    fields = F.col("_fields")
     n = F.size(fields)
-    first = trim_control(F.get(fields, 0))
-    ident = parsed_id(first)
+    with_id = split.withColumn("_id", parsed_id(trim_control(F.get(fields, 0))))
+    ident = F.col("_id")
+    short = F.col("line").isNull() | (n < 2)
     status = (
-        F.when(F.col("line").isNull() | (n < 2), F.lit(SKIPPED))
+        F.when(short, F.lit(SKIPPED))
         .when(n < 4, F.lit(MALFORMED))
         .when(ident.isNull(), F.lit(MALFORMED))
         .otherwise(F.lit(ARTICLE))
     )
     reason = (
-        F.when(F.col("line").isNull() | (n < 2), F.lit(None).cast("string"))
+        F.when(short, F.lit(None).cast("string"))
         .when(n < 4, F.lit("fewer than four fields"))
         .when(ident.isNull(), F.lit("id is not a bigint"))
     )
     is_article = status == F.lit(ARTICLE)
-    return dump.select(
+    return with_id.select(
         "path",
         "line_no",
         "dumped_at",
