@@ -11,30 +11,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedTable:
+    """The log is read once when the table is opened and kept current by :meth:`apply`."""
+
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-
-    def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/log")
+            rows = spark.read.parquet(f"{self.root}/log").collect()
         except Exception:  # nothing applied yet
-            return None
+            rows = []
+        self._applied = {r["batch_key"]: r["version"] for r in rows}
 
     def version(self) -> int:
-        log = self._log()
-        if log is None:
-            return 0
-        return log.agg(F.max("version")).first()[0] or 0
+        return max(self._applied.values(), default=0)
 
     def applied(self, batch_key: str) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_key") == batch_key).limit(1).count() > 0
+        return batch_key in self._applied
 
     def read(self) -> DataFrame:
         v = self.version()
@@ -51,4 +47,5 @@ class VersionedTable:
         self.spark.createDataFrame([(v, batch_key)], "version int, batch_key string").write.mode(
             "append"
         ).parquet(f"{self.root}/log")
+        self._applied[batch_key] = v
         return True
