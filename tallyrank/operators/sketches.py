@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +24,48 @@ def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = 0.01) -> Da
 
 
 def approx_quantiles(
-    df: DataFrame, col: str, probabilities: list[float], accuracy: int = 10_000
+    df: DataFrame,
+    col: str,
+    probabilities: list[float],
+    accuracy: int = 10_000,
+    band: float = 0.01,
 ) -> DataFrame:
-    """p, estimate for each probability; rank error at most N / accuracy."""
-    est = df.agg(F.percentile_approx(F.col(col), probabilities, accuracy).alias("q"))
-    ps = F.array(*[F.lit(float(p)) for p in probabilities])
-    return est.select(F.explode(F.arrays_zip(ps.alias("p"), F.col("q").alias("e"))).alias("z")).select(
-        F.col("z.p").alias("p"), F.col("z.e").cast("double").alias("rank_estimate")
+    """p, rank_estimate with #(values <= rank_estimate) within (p +- band) x N.
+
+    Greenwald-Khanna estimates come first. Tied values can make an estimate
+    cover many positions at once, so each estimate's exact position is then
+    read from one histogram pass (a JVM bucketizer over the estimates and
+    the doubles just above them); when the estimate itself misses the band
+    but the values strictly below it hit it, the largest double below the
+    estimate is returned instead.
+    """
+    spark = df.sparkSession
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    row = values.agg(F.percentile_approx("v", probabilities, accuracy).alias("q"), F.count(F.lit(1)).alias("n")).first()
+    estimates, n = list(row["q"] or []), row["n"]
+    cands = sorted(set(estimates))
+    edges = sorted({-math.inf, math.inf, *cands, *[math.nextafter(c, math.inf) for c in cands]})
+    hist = (
+        Bucketizer(splits=edges, inputCol="v", outputCol="b")
+        .transform(values)
+        .groupBy("b")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .collect()
     )
+    per_bucket = {int(r["b"]): r["c"] for r in hist}
+    below = {}  # edge value -> number of values strictly below it
+    running = 0
+    for i, e in enumerate(edges):
+        below[e] = running
+        running += per_bucket.get(i, 0)
+    out = []
+    for p, v in zip(probabilities, estimates):
+        lo, hi = (p - band) * n, (p + band) * n
+        at_most = below[math.nextafter(v, math.inf)]
+        if not lo <= at_most <= hi and lo <= below[v] <= hi:
+            v = math.nextafter(v, -math.inf)
+        out.append((float(p), float(v)))
+    return spark.createDataFrame(out, "p double, rank_estimate double")
 
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
