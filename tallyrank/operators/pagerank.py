@@ -164,25 +164,45 @@ def graph_pagerank_unscaled(
     ranks = ids.withColumn("rank", F.lit(1.0))
     for _ in range(iterations):
         ranks = _spread_round(ids, edges, ranks, None, reset)
-    return cut_lineage(ranks)
+    return ranks
 
 
 def scaled_to_count(ranks: DataFrame) -> DataFrame:
-    """Multiply every rank by (number of rows) / (sum of ranks)."""
+    """Multiply every rank by (number of rows) / (sum of ranks), as a lazy plan."""
     totals = ranks.agg((F.count(F.lit(1)) / F.sum("rank")).alias("f"))
     return ranks.withColumn("rank", F.col("rank") * totals.scalar())
 
 
+def rescaled(ranks: DataFrame) -> tuple[DataFrame, int]:
+    """Persist ``ranks``, then rescale them to sum to their count; also returns the count.
+
+    One pass computes the ranks, fills the cache and sums them; the scaled
+    table reads the cache (recomputed from lineage if an executor is lost).
+    """
+    kept = ranks.persist()
+    row = kept.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
+    n, total = row["n"], row["s"]
+    factor = n / total if total else 1.0
+    return kept.withColumn("rank", F.col("rank") * F.lit(factor)), n
+
+
 def with_titles(ranks: DataFrame, kept: DataFrame) -> DataFrame:
     return kept.join(ranks, "vid").select("vid", "title", "rank")
 
 
+def graph_pagerank_counted(
+    kept: DataFrame, pruned: DataFrame, iterations: int = ITERATIONS, reset: float = RESET
+) -> tuple[DataFrame, int]:
+    """(vid, title, rank) rescaled to sum to the vertex count, and that count."""
+    scaled, n = rescaled(graph_pagerank_unscaled(kept, pruned, iterations, reset))
+    return with_titles(scaled, kept), n
+
+
 def graph_pagerank(
     kept: DataFrame, pruned: DataFrame, iterations: int = ITERATIONS, reset: float = RESET
 ) -> DataFrame:
     """vid, title, rank after ``iterations`` rounds, rescaled to sum to the vertex count."""
-    ranks = graph_pagerank_unscaled(kept, pruned, iterations, reset)
-    return with_titles(scaled_to_count(ranks), kept)
+    return graph_pagerank_counted(kept, pruned, iterations, reset)[0]
 
 
 def _max_relative_change(new: DataFrame, old: DataFrame) -> float:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.operators.joins import bounded_broadcast
 from tallyrank.operators.pagerank import cut_lineage
 
 
@@ -49,5 +50,9 @@ def top_eligible(ranked: DataFrame, n_vertices: int, cut: int) -> DataFrame:
 
 
 def in_title_list(ranked: DataFrame, titles: DataFrame, title: str = "title") -> DataFrame:
-    """Rows whose exact title is in the list (a ``title`` column)."""
-    return ranked.join(titles.select(F.col("title").alias(title)).distinct(), title, "left_semi")
+    """Rows whose exact title is in the list (a ``title`` column).
+
+    The list is broadcast when its measured size allows, else shuffled.
+    """
+    listed = titles.select(F.col("title").alias(title)).distinct()
+    return ranked.join(bounded_broadcast(listed), title, "left_semi")

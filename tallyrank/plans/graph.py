@@ -199,8 +199,7 @@ _RANKED: dict[tuple[int, str, str], RankedGraph] = {}
 
 
 def rank_graph(g: PageGraph) -> RankedGraph:
-    ranks = PR.graph_pagerank(g.kept, g.pruned).persist()
-    n_vertices = g.kept.count()
+    ranks, n_vertices = PR.graph_pagerank_counted(g.kept, g.pruned)
     n_edges = g.pruned.agg(F.coalesce(F.sum("multiplicity"), F.lit(0))).first()[0]
     return RankedGraph(ranks, n_vertices, int(n_edges))
 
@@ -213,6 +212,13 @@ def ranked_graph(spark: SparkSession, data_dir: str, key: str = "hash32") -> Ran
     return _RANKED[slot]
 
 
+def forget_ranked_graphs() -> None:
+    """Drop the ranked graphs kept for reuse, releasing their cached ranks."""
+    for r in _RANKED.values():
+        r.ranks.unpersist()
+    _RANKED.clear()
+
+
 def _top_graph(r: RankedGraph) -> DataFrame:
     return ranking.top_ranked(r.ranks, min(TOP_K, r.n_edges, r.n_vertices), tie="vid")
 
@@ -302,7 +308,7 @@ def pagerank_graph_resume(
     state = state_dir or work_folder(spark, "graph-pagerank-state")
     g = _graph(spark, data_dir)
     unscaled = PR.graph_pagerank_resumable(spark, g.kept, g.pruned, state, stop_after=stop_after)
-    return PR.with_titles(PR.scaled_to_count(unscaled), g.kept)
+    return PR.with_titles(PR.rescaled(unscaled)[0], g.kept)
 
 
 # ---------------------------------------------------------------------------
