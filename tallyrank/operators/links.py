@@ -89,7 +89,9 @@ def wanted_pages(articles: DataFrame, links: DataFrame) -> DataFrame:
 
 def orphan_pages(articles: DataFrame, links: DataFrame) -> DataFrame:
     """Non-empty titles that no other title links to exactly."""
-    linked = links.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("title"))
+    # Distinct first: a hub target holding a large share of all links
+    # collapses to one row per task before the shuffle.
+    linked = links.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("title")).distinct()
     return (
         article_titles(articles)
         .where(F.col("title") != F.lit(""))

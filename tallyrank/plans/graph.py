@@ -18,6 +18,7 @@ from tallyrank.operators import graph as G
 from tallyrank.operators import links as L
 from tallyrank.operators import pagerank as PR
 from tallyrank.operators import ranking, sketches, snapshots, traversal
+from tallyrank.operators.joins import bounded_broadcast
 from tallyrank.plans import links as links_sql
 from tallyrank.plans.links import articles, merge_snapshots
 from tallyrank.session import work_folder
@@ -104,16 +105,26 @@ def title_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_list_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each title-list entry checked against article titles, exactly and by page key."""
+    """Each title-list entry checked against article titles, exactly and by page key.
+
+    The article titles are first semi-joined with the (size-checked,
+    broadcast) list, so only matching titles reach the final joins.
+    """
     a = articles(spark, data_dir)
-    exact = a.select("title").distinct().withColumn("exact_match", F.lit(True))
+    lists = read_table(spark, data_dir, "title_lists").withColumn("k", G.page_key(F.col("title")))
+    wanted_titles = bounded_broadcast(lists.select("title").distinct())
+    wanted_keys = bounded_broadcast(lists.select("k").distinct())
+    exact = (
+        a.select("title").join(wanted_titles, "title", "left_semi").distinct()
+        .withColumn("exact_match", F.lit(True))
+    )
     keys = (
         a.where(F.col("title") != "")
         .select(G.page_key(F.col("title")).alias("k"))
+        .join(wanted_keys, "k", "left_semi")
         .distinct()
         .withColumn("key_match", F.lit(True))
     )
-    lists = read_table(spark, data_dir, "title_lists").withColumn("k", G.page_key(F.col("title")))
     return (
         lists.join(exact, "title", "left")
         .join(keys, "k", "left")
@@ -319,8 +330,9 @@ def pagerank_graph_resume(
 def _hash32_sql(expr: str) -> str:
     """31-multiplier hash of a string expression over its characters (BMP titles)."""
     return f"""(SELECT CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END FROM (
-        SELECT list_reduce(list_transform(string_split({expr}, ''), lambda c: ord(c)::BIGINT),
-                           lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT) AS h))"""
+        SELECT CASE WHEN {expr} = '' THEN 0::BIGINT ELSE
+               list_reduce(list_transform(string_split({expr}, ''), lambda c: ord(c)::BIGINT),
+                           lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT) END AS h))"""
 
 
 _KEY = "replace(lower({0}), ' ', '')"
@@ -399,3 +411,61 @@ WITH {_link_rounds_sql(5)}
 """ + " UNION ALL ".join(
     f"SELECT {i}::INT AS round_no, count(*)::BIGINT AS n_ranked FROM r{i}" for i in range(1, 6)
 )
+
+PAGE_VERTICES_SQL = f"""
+SELECT path, line_no, {_hash32_sql(_KEY.format('title'))} AS vid, title FROM ({links_sql.READ_ARTICLES_SQL})
+"""
+
+PAGE_KEYS_SQL = f"""
+SELECT path, line_no, {_KEY.format('title')} AS page_key FROM ({links_sql.READ_ARTICLES_SQL})
+"""
+
+PAGE_EDGES_SQL = f"""
+SELECT path, line_no, n, {_hash32_sql(_KEY.format('src'))} AS src_vid,
+       {_hash32_sql(_KEY.format('dst'))} AS dst_vid, 1.0::DOUBLE AS weight
+FROM ({links_sql.EXTRACT_LINKS_SQL})
+"""
+
+BUILD_GRAPH_SQL = f"""
+WITH {PAGE_GRAPH_SQL},
+ids AS (SELECT vid FROM v UNION SELECT src_vid FROM e UNION SELECT dst_vid FROM e)
+SELECT ids.vid, count(DISTINCT nullif(v.title, ''))::BIGINT AS n_titles,
+       coalesce(min(nullif(v.title, '')), '') AS title
+FROM ids LEFT JOIN v USING (vid) GROUP BY ids.vid
+"""
+
+GRAPH_STATS_SQL = f"""
+WITH {PAGE_GRAPH_SQL}
+SELECT (SELECT count(*) FROM a)::BIGINT AS n_articles, (SELECT count(*) FROM a)::BIGINT AS n_raw_vertices,
+       (SELECT count(*) FROM e)::BIGINT AS n_raw_edges, (SELECT count(*) FROM kept)::BIGINT AS n_vertices,
+       (SELECT coalesce(sum(multiplicity), 0) FROM pruned)::BIGINT AS n_edges,
+       (SELECT coalesce(sum(multiplicity), 0) FROM pruned)::BIGINT AS n_triplets
+"""
+
+GRAPH_TRIPLETS_SQL = f"""
+WITH {PAGE_GRAPH_SQL}
+SELECT p.src_vid, s.title AS src_title, p.dst_vid, d.title AS dst_title, p.multiplicity
+FROM pruned p JOIN kept s ON s.vid = p.src_vid JOIN kept d ON d.vid = p.dst_vid
+"""
+
+TITLE_HASH_COLLISIONS_SQL = f"""
+WITH a AS ({links_sql.READ_ARTICLES_SQL}), l AS ({links_sql.EXTRACT_LINKS_SQL}),
+k AS (SELECT page_key, bool_or(is_article) AS has_article FROM (
+        SELECT {_KEY.format('title')} AS page_key, true AS is_article FROM a WHERE title <> ''
+        UNION ALL SELECT {_KEY.format('dst')}, false FROM l) GROUP BY page_key),
+h AS (SELECT {_hash32_sql('page_key')} AS vid, page_key, has_article FROM k)
+SELECT vid, page_key, count(*) OVER (PARTITION BY vid)::BIGINT AS n_keys, has_article FROM h
+QUALIFY count(*) OVER (PARTITION BY vid) >= 2
+"""
+
+TITLE_LIST_MATCHES_SQL = f"""
+WITH a AS ({links_sql.READ_ARTICLES_SQL})
+SELECT list_name, line_no, title,
+       title IN (SELECT title FROM a) AS exact_match,
+       title <> '' AND {_KEY.format('title')} IN (SELECT {_KEY.format('title')} FROM a WHERE title <> '') AS key_match
+FROM title_lists
+"""
+
+PAGERANK_LINK_ROUNDS_SQL = f"""
+WITH {_link_rounds_sql(5)}
+""" + " UNION ALL ".join(f"SELECT title, {i}::INT AS round_no, rank FROM r{i}" for i in range(1, 6))

@@ -220,3 +220,15 @@ WHERE dst NOT IN (SELECT title FROM a)
   AND replace(lower(dst), ' ', '') IN (SELECT replace(lower(title), ' ', '') FROM a WHERE title <> '')
 GROUP BY dst
 """
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH a AS ({READ_ARTICLES_SQL}),
+s AS (SELECT id, dumped_at, arg_max(title, (path, line_no)) AS title, arg_max(xml, (path, line_no)) AS xml
+      FROM a GROUP BY id, dumped_at),
+p AS (SELECT *, lag(title) OVER w AS p_title, lag(xml) OVER w AS p_xml, lag(dumped_at) OVER w AS p_at
+      FROM s WINDOW w AS (PARTITION BY id ORDER BY dumped_at))
+SELECT dumped_at, id,
+       CASE WHEN p_at IS NULL THEN 'new' WHEN title <> p_title THEN 'renamed'
+            WHEN xml <> p_xml THEN 'changed' ELSE 'unchanged' END AS change
+FROM p WHERE dumped_at > (SELECT min(dumped_at) FROM a)
+"""

@@ -202,3 +202,10 @@ p AS (SELECT toks[i] AS first_word, toks[i + 1] AS next_word FROM t, range(1, le
 c AS (SELECT first_word, next_word, count(*)::BIGINT AS cnt FROM p GROUP BY ALL)
 SELECT first_word, next_word, cnt, cnt / sum(cnt) OVER (PARTITION BY first_word) AS prob FROM c
 """
+
+SPLIT_TEXT_LINES_SQL = r"""
+WITH d AS (SELECT doc_id, regexp_replace(text, '\r\n|\r', chr(10), 'g') AS t FROM documents
+           WHERE text IS NOT NULL AND text <> ''),
+s AS (SELECT doc_id, string_split(CASE WHEN suffix(t, chr(10)) THEN t[1:-2] ELSE t END, chr(10)) AS ls FROM d)
+SELECT doc_id, unnest(range(1, len(ls) + 1))::INT AS line_no, unnest(ls) AS line FROM s
+"""

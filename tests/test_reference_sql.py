@@ -54,6 +54,17 @@ CASES = {
     "pagerank_link_all": (graph.pagerank_link_all, graph.PAGERANK_LINK_ALL_SQL, ["title"]),
     "ranks_per_iteration": (graph.ranks_per_iteration, graph.RANKS_PER_ITERATION_SQL, ["round_no"]),
     "pagerank_graph_all": (graph.pagerank_graph_all, graph.PAGERANK_GRAPH_ALL_SQL, ["vid"]),
+    "page_vertices": (graph.page_vertices, graph.PAGE_VERTICES_SQL, ["path", "line_no"]),
+    "page_keys": (graph.page_keys, graph.PAGE_KEYS_SQL, ["path", "line_no"]),
+    "page_edges": (graph.page_edges, graph.PAGE_EDGES_SQL, ["path", "line_no", "n"]),
+    "build_graph": (graph.build_graph, graph.BUILD_GRAPH_SQL, ["vid"]),
+    "graph_stats": (graph.graph_stats, graph.GRAPH_STATS_SQL, []),
+    "graph_triplets": (graph.graph_triplets, graph.GRAPH_TRIPLETS_SQL, ["src_vid", "dst_vid"]),
+    "title_hash_collisions": (graph.title_hash_collisions, graph.TITLE_HASH_COLLISIONS_SQL, ["vid", "page_key"]),
+    "title_list_matches": (graph.title_list_matches, graph.TITLE_LIST_MATCHES_SQL, ["list_name", "line_no"]),
+    "pagerank_link_rounds": (graph.pagerank_link_rounds, graph.PAGERANK_LINK_ROUNDS_SQL, ["title", "round_no"]),
+    "snapshot_changes": (links.snapshot_changes, links.SNAPSHOT_CHANGES_SQL, ["dumped_at", "id"]),
+    "split_text_lines": (text.split_lines_of_documents, text.SPLIT_TEXT_LINES_SQL, ["doc_id", "line_no"]),
 }
 
 
