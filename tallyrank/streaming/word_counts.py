@@ -97,19 +97,10 @@ def daily_word_counts(spark: SparkSession, state_root: str) -> DataFrame:
     return changes.groupBy("event_day", "word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
 
-def _dedup_batch(root: str):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earliest = batch.groupBy("path", "byte_offset").agg(
-            F.min_by("line", "seen_at").alias("line")
-        )
-        try:
-            seen = spark.read.parquet(f"{root}/seen").where(F.col("batch_id") < batch_id)
-            fresh = earliest.join(seen.select("path", "byte_offset"), ["path", "byte_offset"], "left_anti")
-        except Exception:  # no key recorded yet
-            fresh = earliest
-        fresh = fresh.persist()
-        fresh.select("path", "byte_offset").write.mode("overwrite").parquet(f"{root}/seen/batch_id={batch_id}")
+def _count_new_lines(root: str):
+    def process(updated: DataFrame, batch_id: int) -> None:
+        # A key is new in this micro-batch when it was first seen in it.
+        fresh = updated.where(F.col("first_batch") == F.col("last_batch"))
         (
             fresh.select(F.explode(whitespace_tokens(F.col("line"))).alias("word"))
             .groupBy("word")
@@ -117,7 +108,6 @@ def _dedup_batch(root: str):
             .write.mode("overwrite")
             .parquet(f"{root}/deltas/batch_id={batch_id}")
         )
-        fresh.unpersist()
 
     return process
 
@@ -127,11 +117,20 @@ def run_deduplicated_word_count(
 ) -> None:
     """Token counts where each (path, byte_offset) counts once, as its earliest copy.
 
-    Within a micro-batch the earliest copy of each line is kept; lines
-    already recorded by earlier batches are dropped by an anti join against
-    the recorded keys, and the new keys are recorded with the batch.
+    A streaming aggregation keyed by (path, byte_offset) keeps, in the state
+    store, the earliest copy of each line and the first and last micro-batch
+    in which the key was seen (the batch timestamp stands for the batch).
+    Update mode hands each batch the keys it touched; those first seen in
+    this batch are counted, using the earliest copy within the batch, and
+    re-deliveries in later batches are ignored.
     """
-    builder = corpus_stream(spark, source_dir).writeStream.foreachBatch(_dedup_batch(state_root))
+    lines = corpus_stream(spark, source_dir).withColumn("_batch", F.current_timestamp())
+    per_line = lines.groupBy("path", "byte_offset").agg(
+        F.min_by("line", "seen_at").alias("line"),
+        F.min("_batch").alias("first_batch"),
+        F.max("_batch").alias("last_batch"),
+    )
+    builder = per_line.writeStream.outputMode("update").foreachBatch(_count_new_lines(state_root))
     _run(builder, f"{state_root}/checkpoint", once)
 
 
