@@ -32,7 +32,8 @@ def string_hash32(s: Column) -> Column:
         F.lit(0).cast("bigint"),
         lambda h, u: (h * 31 + F.conv(u, 16, 10).cast("bigint")) % F.lit(TWO_32),
     )
-    return F.when(folded >= F.lit(TWO_31), folded - F.lit(TWO_32)).otherwise(folded)
+    # Read the unsigned value as signed 32-bit, referring to the fold only once.
+    return (folded + F.lit(TWO_31)) % F.lit(TWO_32) - F.lit(TWO_31)
 
 
 def page_id(title: Column) -> Column:

@@ -30,19 +30,24 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.session import shared_root
+from tallyrank.session import work_folder
 
 RESET = 0.15
 ITERATIONS = 5
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder, computed once."""
-    shared_root(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
+
+    This computes ``df`` once and cuts its lineage completely: the result
+    carries no trace of the plan that produced it, so iterative jobs whose
+    state feeds each round twice keep a plan of constant size, and the
+    table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ----------------------------------------------------------------------------
@@ -218,7 +223,7 @@ def iterate_to_convergence(
     ranks: DataFrame,
     base: DataFrame | None,
     reset: float = RESET,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     rounds_per_check: int = 10,
     max_rounds: int = 10_000,
 ) -> DataFrame:
@@ -246,7 +251,7 @@ def iterate_to_convergence(
 
 
 def graph_pagerank_converged(
-    kept: DataFrame, pruned: DataFrame, reset: float = RESET, tolerance: float = 1e-10
+    kept: DataFrame, pruned: DataFrame, reset: float = RESET, tolerance: float = 1e-9
 ) -> DataFrame:
     """vid, title, rank of the fixed point, rescaled to sum to the vertex count."""
     ids = kept.select("vid")
@@ -260,7 +265,7 @@ def personalized_pagerank(
     pruned: DataFrame,
     seeds: DataFrame,
     reset: float = RESET,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
 ) -> DataFrame:
     """vid, title, score of PageRank restarting only at ``seeds`` (a ``vid`` column).
 

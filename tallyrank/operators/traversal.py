@@ -53,7 +53,9 @@ def shortest_hops(kept: DataFrame, pruned: DataFrame, start: DataFrame) -> DataF
     """vid, hops: least number of kept edges from the start vertex (a one-row ``vid`` frame).
 
     Breadth-first search by frontier expansion: each round joins the
-    frontier to its out-edges and drops vertices already reached.
+    frontier to its out-edges, drops vertices already reached and writes
+    the new frontier as a table. The reached set is the union of the
+    frontier tables, so every round's plan reads only tables.
     """
     edges = cut_lineage(
         pruned.where(F.col("src_vid") != F.col("dst_vid")).select("src_vid", "dst_vid")
@@ -61,17 +63,22 @@ def shortest_hops(kept: DataFrame, pruned: DataFrame, start: DataFrame) -> DataF
     frontier = cut_lineage(
         start.select("vid").distinct().join(kept.select("vid"), "vid", "left_semi")
     )
-    reached = frontier.withColumn("hops", F.lit(0))
+    levels = [frontier.withColumn("hops", F.lit(0))]
     hops = 0
     while frontier.limit(1).count() > 0:
         hops += 1
-        nxt = (
+        reached = levels[0]
+        for level in levels[1:]:
+            reached = reached.unionByName(level)
+        frontier = cut_lineage(
             frontier.withColumnRenamed("vid", "src_vid")
             .join(edges, "src_vid")
             .select(F.col("dst_vid").alias("vid"))
             .distinct()
-            .join(reached, "vid", "left_anti")
+            .join(reached.select("vid"), "vid", "left_anti")
         )
-        frontier = cut_lineage(nxt)
-        reached = cut_lineage(reached.unionByName(frontier.withColumn("hops", F.lit(hops))))
-    return reached.select("vid", F.col("hops").cast("int"))
+        levels.append(frontier.withColumn("hops", F.lit(hops)))
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out.select("vid", F.col("hops").cast("int"))
