@@ -7,7 +7,7 @@ per task, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.functions.tokens import adjacent_pairs, bigrams, boundary_tokens, whitespace_tokens
@@ -139,3 +139,29 @@ def corpus_stats(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.coalesce(F.col("n_bigrams"), F.lit(0)).cast("bigint").alias("n_bigrams"),
         n_pairs.scalar().alias("n_distinct_bigrams"),
     )
+
+
+def top_words_per_file(lines: DataFrame, k: int = 10, spread: int = 32, line_col: str = "line") -> DataFrame:
+    """path, rank_no, word, cnt: the ``k`` most frequent whitespace tokens of each file.
+
+    Ties are broken by the word's bytes. A file that holds a large share of
+    all lines is not ranked in one task: each file's words are first ranked
+    within ``spread`` buckets of the word hash, and only the ``k`` best of
+    each bucket (at most ``k`` x ``spread`` rows per file) meet in the final
+    per-file ranking.
+    """
+    per_file = (
+        lines.select("path", F.explode(whitespace_tokens(F.col(line_col))).alias("word"))
+        .groupBy("path", "word")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(spread)))
+    )
+    order = [F.desc("cnt"), F.asc("word")]
+    local = Window.partitionBy("path", "_bucket").orderBy(*order)
+    candidates = per_file.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    final = Window.partitionBy("path").orderBy(*order)
+    return (
+        candidates.withColumn("rank_no", F.row_number().over(final))
+        .where(F.col("rank_no") <= k)
+        .select("path", F.col("rank_no").cast("int"), "word", "cnt")
+    )

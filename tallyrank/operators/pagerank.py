@@ -17,8 +17,9 @@ its weights is built once and reused by every round; each round refers to
 the previous ranks once, so the plan grows linearly with the rounds.
 
 The iterate-to-convergence variants (graph and personalised) cut lineage
-with reliable checkpoints every few rounds and stop once the largest
-relative change of a round is below a tolerance. The resumable variants
+every few rounds by writing the ranks as a table in the shared checkpoint
+folder, and stop once the largest relative change of a round is below a
+tolerance. The resumable variants
 write the ranks and round number after every round to a state folder and
 continue from the last completed round when restarted.
 """
@@ -85,8 +86,8 @@ def link_pagerank_rounds(
 ) -> Iterator[DataFrame]:
     """Ranks after each round 1..iterations (DataFrames of title, rank).
 
-    The edge table is checkpointed once. With ``materialize_each`` every
-    round is checkpointed too, for callers that read several rounds.
+    The edge table is written out once. With ``materialize_each`` every
+    round is written out too, for callers that read several rounds.
     """
     edges = cut_lineage(link_edges(distinct_pairs))
     ranks = link_initial_ranks(edges)
@@ -230,7 +231,7 @@ def iterate_to_convergence(
     """Run rounds until the largest relative change of one round is below ``tolerance``.
 
     ``base`` gives the per-vertex restart term (vid, b); None means ``reset``
-    for every vertex. Lineage is cut with a checkpoint after every
+    for every vertex. Lineage is cut by writing the ranks out after every
     ``rounds_per_check`` rounds, where convergence is tested.
     """
     edges = cut_lineage(graph_edges(pruned))

@@ -40,7 +40,7 @@ class PageGraph:
 def page_graph(article_rows: DataFrame, key: str = "hash32") -> PageGraph:
     """Kept vertices and pruned edges, each materialised once.
 
-    The kept vertices are checkpointed first and the edge pruning reads
+    The kept vertices are written out first and the edge pruning reads
     them, so the dump is parsed twice in all (titles, then links), however
     many rounds of ranking follow.
     """

@@ -86,6 +86,11 @@ def top_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.top_k(counting.bigram_count(_corpus(spark, data_dir)), "cnt", TOP_K, "bigram")
 
 
+def top_words_per_file(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent whitespace tokens of every corpus file."""
+    return counting.top_words_per_file(_corpus(spark, data_dir), k)
+
+
 def bigram_next_word_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.bigram_next_word_probability(_corpus(spark, data_dir))
 
@@ -209,3 +214,9 @@ WITH d AS (SELECT doc_id, regexp_replace(text, '\r\n|\r', chr(10), 'g') AS t FRO
 s AS (SELECT doc_id, string_split(CASE WHEN suffix(t, chr(10)) THEN t[1:-2] ELSE t END, chr(10)) AS ls FROM d)
 SELECT doc_id, unnest(range(1, len(ls) + 1))::INT AS line_no, unnest(ls) AS line FROM s
 """
+
+TOP_WORDS_PER_FILE_SQL = f"""
+WITH c AS (SELECT path, w AS word, count(*)::BIGINT AS cnt FROM {_TOKENS_SQL} GROUP BY ALL)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY cnt DESC, word)::INT AS rank_no, word, cnt
+FROM c QUALIFY rank_no <= 10
+"""

@@ -65,6 +65,7 @@ CASES = {
     "pagerank_link_rounds": (graph.pagerank_link_rounds, graph.PAGERANK_LINK_ROUNDS_SQL, ["title", "round_no"]),
     "snapshot_changes": (links.snapshot_changes, links.SNAPSHOT_CHANGES_SQL, ["dumped_at", "id"]),
     "split_text_lines": (text.split_lines_of_documents, text.SPLIT_TEXT_LINES_SQL, ["doc_id", "line_no"]),
+    "top_words_per_file": (text.top_words_per_file, text.TOP_WORDS_PER_FILE_SQL, ["path", "rank_no"]),
 }
 
 

@@ -123,3 +123,22 @@ def test_bigram_probability_sums_to_one(spark):
     assert all(abs(v - 1.0) < 1e-12 for v in sums.values())
     the = {r["next_word"]: r["prob"] for r in probs.where("first_word = 'the'").collect()}
     assert the == {"cat": 2 / 4, "hat": 1 / 4, "hat.": 1 / 4}
+
+
+def test_top_words_per_file_matches_brute_force(spark):
+    import collections
+
+    rows = [("big", i, f"w{i % 11} w{i % 5} w{i % 5} z") for i in range(300)]
+    rows += [("small", 0, "b a b a c"), ("small", 1, None), ("empty", 0, "   ")]
+    df = spark.createDataFrame(rows, "path string, byte_offset long, line string")
+    got = {(r["path"], r["rank_no"]): (r["word"], r["cnt"]) for r in counting.top_words_per_file(df, k=3, spread=4).collect()}
+    want = {}
+    per = collections.defaultdict(collections.Counter)
+    for path, _, line in rows:
+        if line:
+            per[path].update(line.split())
+    for path, c in per.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:3]
+        for i, (w, n) in enumerate(ranked, start=1):
+            want[(path, i)] = (w, n)
+    assert got == want
