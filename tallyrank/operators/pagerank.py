@@ -31,7 +31,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.session import work_folder
+from tallyrank.session import shared_root, work_folder
 
 RESET = 0.15
 ITERATIONS = 5
@@ -51,6 +51,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Reliable checkpoint of a table that stays fixed while a loop runs.
+
+    With ``key`` the rows are first hash-partitioned on it, and the
+    checkpoint keeps that partitioning: joins on ``key`` in every later
+    round then shuffle only the other side. Computed once (persisted while
+    the checkpoint is written), stored in the shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    if key is not None:
+        df = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 # ----------------------------------------------------------------------------
 # Link PageRank over exact titles
 # ----------------------------------------------------------------------------
@@ -89,7 +107,7 @@ def link_pagerank_rounds(
     The edge table is written out once. With ``materialize_each`` every
     round is written out too, for callers that read several rounds.
     """
-    edges = cut_lineage(link_edges(distinct_pairs))
+    edges = materialize(link_edges(distinct_pairs), "src")
     ranks = link_initial_ranks(edges)
     for _ in range(iterations):
         ranks = link_round(edges, ranks, reset)
@@ -142,21 +160,24 @@ def graph_edges(pruned: DataFrame) -> DataFrame:
 def _spread_round(
     ids: DataFrame, edges: DataFrame, ranks: DataFrame, base: DataFrame | None, reset: float
 ) -> DataFrame:
-    """rank'(v) = base(v) + (1 - reset) * sum of rank(u) x share(u, v), for every id."""
-    contribs = (
-        edges.join(ranks.withColumnRenamed("vid", "src_vid"), "src_vid")
-        .groupBy(F.col("dst_vid").alias("vid"))
-        .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
+    """rank'(v) = base(v) + (1 - reset) * sum of rank(u) x share(u, v), for every id.
+
+    The restart term of every vertex and the contributions along edges are
+    summed in one aggregation (a union of both, partially aggregated before
+    the shuffle), so a vertex that receives nothing still gets its row and
+    no join with the vertex table is needed.
+    """
+    damping = F.lit(1.0 - reset)
+    contribs = edges.join(ranks.withColumnRenamed("vid", "src_vid"), "src_vid").select(
+        F.col("dst_vid").alias("vid"), (damping * F.col("rank") * F.col("share")).alias("x")
     )
     if base is None:
-        start = ids.withColumn("b", F.lit(reset))
+        restart = ids.select("vid", F.lit(reset).alias("x"))
     else:
-        start = ids.join(base, "vid", "left").select(
-            "vid", F.coalesce(F.col("b"), F.lit(0.0)).alias("b")
+        restart = ids.select("vid", F.lit(0.0).alias("x")).unionByName(
+            base.select("vid", F.col("b").alias("x"))
         )
-    return start.join(contribs, "vid", "left").select(
-        "vid", (F.col("b") + F.lit(1.0 - reset) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
-    )
+    return restart.unionByName(contribs).groupBy("vid").agg(F.sum("x").alias("rank"))
 
 
 def graph_pagerank_unscaled(
@@ -165,8 +186,8 @@ def graph_pagerank_unscaled(
     """vid, rank after ``iterations`` rounds, every kept vertex starting at 1.0."""
     if iterations < 1:
         raise ValueError("graph PageRank needs at least one round")
-    ids = kept.select("vid")
-    edges = cut_lineage(graph_edges(pruned))
+    ids = materialize(kept.select("vid"), "vid")
+    edges = materialize(graph_edges(pruned), "src_vid")
     ranks = ids.withColumn("rank", F.lit(1.0))
     for _ in range(iterations):
         ranks = _spread_round(ids, edges, ranks, None, reset)
@@ -234,10 +255,10 @@ def iterate_to_convergence(
     for every vertex. Lineage is cut by writing the ranks out after every
     ``rounds_per_check`` rounds, where convergence is tested.
     """
-    edges = cut_lineage(graph_edges(pruned))
-    ids = cut_lineage(ids)
+    edges = materialize(graph_edges(pruned), "src_vid")
+    ids = materialize(ids, "vid")
     if base is not None:
-        base = cut_lineage(base)
+        base = materialize(base, "vid")
     ranks = cut_lineage(ranks)
     done = 0
     while done < max_rounds:
@@ -350,7 +371,7 @@ def link_pagerank_resumable(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Link PageRank whose every round is persisted under ``state_dir``."""
-    edges = cut_lineage(link_edges(distinct_pairs))
+    edges = materialize(link_edges(distinct_pairs), "src")
     return resumable_rounds(
         spark,
         state_dir,
@@ -371,8 +392,8 @@ def graph_pagerank_resumable(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Graph PageRank whose unscaled ranks are persisted every round; rescaled once at the end."""
-    ids = cut_lineage(kept.select("vid"))
-    edges = cut_lineage(graph_edges(pruned))
+    ids = materialize(kept.select("vid"), "vid")
+    edges = materialize(graph_edges(pruned), "src_vid")
     unscaled = resumable_rounds(
         spark,
         state_dir,

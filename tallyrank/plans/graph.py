@@ -40,14 +40,14 @@ class PageGraph:
 def page_graph(article_rows: DataFrame, key: str = "hash32") -> PageGraph:
     """Kept vertices and pruned edges, each materialised once.
 
-    The kept vertices are written out first and the edge pruning reads
+    The kept vertices are checkpointed first and the edge pruning reads
     them, so the dump is parsed twice in all (titles, then links), however
     many rounds of ranking follow.
     """
     vertices = G.keyed_vertices(article_rows, key)
     edges = G.keyed_edges(L.link_pairs(article_rows), key)
-    kept = PR.cut_lineage(G.kept_vertices(vertices))
-    return PageGraph(kept, PR.cut_lineage(G.prune_graph(kept, edges)))
+    kept = PR.materialize(G.kept_vertices(vertices))
+    return PageGraph(kept, PR.materialize(G.prune_graph(kept, edges)))
 
 
 def _graph(spark: SparkSession, data_dir: str, key: str = "hash32") -> PageGraph:
