@@ -9,7 +9,6 @@ is applied once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyrank.operators.snapshots import ArticleTable
 from tallyrank.sources.articles import articles_of, classify_dump_lines, quarantine_of

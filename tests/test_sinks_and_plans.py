@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tallyrank.operators import counting
 from tallyrank.plans import graph, text
