@@ -175,9 +175,24 @@ def ranks_per_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_pages_link(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
-    """Top 100 titles by 5 rounds of link PageRank; optionally written as report lines."""
-    top = ranking.top_ranked(PR.link_pagerank(_distinct_pairs(spark, data_dir)), TOP_K)
+def top_pages_link(
+    spark: SparkSession,
+    data_dir: str,
+    report: str | None = None,
+    stats: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Top 100 titles by 5 rounds of link PageRank.
+
+    Optionally writes the report lines, the one-row link statistics
+    (articles, linking titles, links, distinct links) and the malformed
+    dump lines.
+    """
+    a = articles(spark, data_dir, quarantine_path)
+    links = L.extract_links(a)
+    if stats is not None:
+        write_table(L.link_stats(a, links), stats)
+    top = ranking.top_ranked(PR.link_pagerank(L.distinct_links(links)), TOP_K)
     if report is not None:
         write_rank_report(top, report, "link")
     return top
@@ -242,9 +257,16 @@ def pagerank_graph_all(spark: SparkSession, data_dir: str, output: str | None =
     return ranks
 
 
-def top_pages_graph(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
-    """Top 100 pages by 5 rounds of graph PageRank; optionally written as report lines."""
+def top_pages_graph(
+    spark: SparkSession, data_dir: str, report: str | None = None, stats: str | None = None
+) -> DataFrame:
+    """Top 100 pages by 5 rounds of graph PageRank.
+
+    Optionally writes the report lines and the one-row graph statistics.
+    """
     top = _top_graph(ranked_graph(spark, data_dir))
+    if stats is not None:
+        write_table(graph_stats(spark, data_dir), stats)
     if report is not None:
         write_rank_report(top, report, "graph")
     return top

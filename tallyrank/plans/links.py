@@ -25,8 +25,9 @@ def links(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.extract_links(articles(spark, data_dir))
 
 
-def read_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return articles(spark, data_dir)
+def read_articles_job(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Article rows of the dump; malformed lines go to ``quarantine_path`` when given."""
+    return articles(spark, data_dir, quarantine_path)
 
 
 def article_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:

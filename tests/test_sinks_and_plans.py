@@ -75,3 +75,13 @@ def test_report_of_graph_job(spark, sf001, scratch):
     assert all(" has pagerank score: " in line for line in lines)
     ranks = [float(line.rsplit(": ", 1)[1]) for line in lines]
     assert ranks == sorted(ranks, reverse=True)
+
+
+def test_ranking_jobs_record_statistics(spark, sf001, scratch):
+    graph.top_pages_link(spark, sf001, stats=f"{scratch}/link_stats", quarantine_path=f"{scratch}/q")
+    row = spark.read.parquet(f"{scratch}/link_stats").first()
+    assert row["n_articles"] > 0 and row["n_sources"] <= row["n_articles"]
+    assert spark.read.parquet(f"{scratch}/q").count() > 0
+    graph.top_pages_graph(spark, sf001, stats=f"{scratch}/graph_stats")
+    g = spark.read.parquet(f"{scratch}/graph_stats").first()
+    assert g["n_edges"] == g["n_triplets"] and g["n_raw_vertices"] == g["n_articles"]
