@@ -160,3 +160,11 @@ def test_components_and_hops(spark):
     assert hops == {4: 0, 3: 1, 2: 2, 1: 3}
     missing = spark.createDataFrame([(99,)], "vid long")
     assert shortest_hops(kept, pruned, missing).count() == 0
+
+
+def test_graph_round_has_one_shuffle(spark, five):
+    g = page_graph(five)
+    ranks = PR.graph_pagerank_unscaled(g.kept, g.pruned, 3)
+    ranks.write.format("noop").mode("overwrite").save()
+    plan = ranks._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
