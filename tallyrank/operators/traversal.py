@@ -29,21 +29,20 @@ def weakly_connected_components(kept: DataFrame, pruned: DataFrame, max_rounds:
             .agg(F.min("component").alias("m"))
         )
         spread = labels.join(nbr_min, "vid", "left").select(
-            "vid", F.least(F.col("component"), F.coalesce(F.col("m"), F.col("component"))).alias("component")
+            "vid",
+            F.col("component").alias("old"),
+            F.least(F.col("component"), F.coalesce(F.col("m"), F.col("component"))).alias("component"),
         )
         hop = spread.select(F.col("vid").alias("component"), F.col("component").alias("jump"))
         jumped = spread.join(hop, "component", "left").select(
-            "vid", F.least(F.col("component"), F.coalesce(F.col("jump"), F.col("component"))).alias("component")
+            "vid",
+            "old",
+            F.least(F.col("component"), F.coalesce(F.col("jump"), F.col("component"))).alias("component"),
         )
+        # The old label travels with the row, so a change is found by a scan.
         new_labels = cut_lineage(jumped)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "vid")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
+        changed = new_labels.where(F.col("component") != F.col("old")).limit(1).count()
+        labels = new_labels.select("vid", "component")
         if changed == 0:
             break
     return labels
