@@ -125,15 +125,15 @@ def corpus_stats(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.count_if(F.col("line").isNotNull() & (F.col("n_tok") == 0)).alias("n_blank_lines"),
         F.sum("n_tok").cast("bigint").alias("n_tokens"),
         F.sum(F.greatest(F.col("n_tok") - 1, F.lit(0))).cast("bigint").alias("n_bigrams"),
+        F.count_distinct("path").alias("n_files"),
     )
-    n_files = lines.select("path").distinct().agg(F.count(F.lit(1)))
     n_words = word_count(lines, line_col).agg(F.count(F.lit(1)))
     n_pairs = bigram_count(lines, line_col).agg(F.count(F.lit(1)))
     return per_line.select(
         "n_rows",
         "n_null_lines",
         "n_blank_lines",
-        n_files.scalar().alias("n_files"),
+        "n_files",
         F.coalesce(F.col("n_tokens"), F.lit(0)).cast("bigint").alias("n_tokens"),
         n_words.scalar().alias("n_distinct_words"),
         F.coalesce(F.col("n_bigrams"), F.lit(0)).cast("bigint").alias("n_bigrams"),
