@@ -276,8 +276,8 @@ def read_token_store(spark: SparkSession, path: str, keys: DataFrame) -> DataFra
     ``ids`` holds little-endian unsigned 32-bit integers, ``start`` the number
     of ids of all documents before. Keys that are not stored give no row, and
     a repeated doc_id gives all its rows. The keys are dealt out in order, so
-    that a task reads few shards from front to back; the list of shards (one
-    short row each) goes to every task.
+    that a task reads about one shard, from front to back; the list of shards
+    (one short row each) goes to every task.
     """
     rows = spark.read.parquet(f"{path}/shards").orderBy("shard").collect()
     most = np.array([r["most"] for r in rows], np.int64)
@@ -309,7 +309,7 @@ def read_token_store(spark: SparkSession, path: str, keys: DataFrame) -> DataFra
     return (
         keys.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_KEY)).alias("key"))
         .distinct()
-        .repartitionByRange("key")
+        .repartitionByRange(max(1, len(names)), "key")
         .sortWithinPartitions("key")
         .mapInArrow(look_up, "key long, start long, ids binary")
         .select(
