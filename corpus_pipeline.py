@@ -38,8 +38,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token ids, and return where those of each document lie in the store."""
-    return token_summary(spark, docs)
+    """Write the token ids, and return where those of each document lie in the store.
+
+    The Python workers still hold memory of the stages before, so they
+    remember fewer words than in a job of its own.
+    """
+    return token_summary(spark, docs, remembered=50_000)
 
 
 STAGES = [

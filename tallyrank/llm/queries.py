@@ -86,14 +86,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_summary(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def token_summary(
+    spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None, remembered: int = 500_000
+) -> DataFrame:
     """doc_id, start, n_tokens, ids_crc32 of ``docs``, read back from a token store written for them.
 
-    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names;
+    ``remembered`` is that of ``write_token_store``.
     """
     path = work_folder(spark, "tokens")
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    write_token_store(docs, path, os.path.join(folder, TOKENIZER), END_ID)
+    write_token_store(docs, path, os.path.join(folder, TOKENIZER), END_ID, remembered=remembered)
     stored = read_token_store(spark, path, docs.select("doc_id"))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

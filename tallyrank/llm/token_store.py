@@ -31,8 +31,6 @@ from tokenizers import Tokenizer
 
 # Documents without a key are stored under the smallest integer, before all others.
 NO_KEY = -(2**63)
-# Distinct words whose ids a worker remembers, besides as many older ones.
-_REMEMBERED = 500_000
 # Longer white space is cut at its end only; two line breaks, or a break and a space, are two units.
 _RUN = re.compile(r"\s\s+")
 # Byte-level tokenizers write bytes without a visible character as letters from U+0100 on.
@@ -105,53 +103,62 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
     return (mixed(keys, 1_000_003) >> np.uint64(32)).astype(np.uint32)
 
 
-class CachedEncoder(dict):
-    """Token ids of texts, as bytes; a dictionary of the ids of every word met so far.
+class _Words(dict):
+    """Token ids, as bytes, of the words met so far that stand after ``space`` (or after none)."""
 
-    For byte-level tokenizers that split words together with one leading
-    space: a text can be cut before a space or around a line break without
-    changing its ids, unless more white space (or the end of the text) stands
-    there. Texts with such white space, and tokenizers of other kinds, are
-    encoded whole.
-    """
-
-    def __init__(self, tokenizer: str, dtype: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.model = self.tokenizer.model
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.code = {"<u2": "H", "<u4": "I"}[dtype]
-        self.by_word = '"pre_tokenizer":{"type":"ByteLevel","add_prefix_space":false' in tokenizer
-        self.by_word &= '"normalizer":null' in tokenizer
+    def __init__(self, tokenizer: Tokenizer, code: str, space: str, remembered: int):
+        self.remembered = remembered
+        self.tokenizer, self.model, self.code, self.space = tokenizer, tokenizer.model, code, space
         self.older: dict[str, bytes] = {}
 
-    def _whole(self, text: str) -> bytes:
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array(self.code, found[0].ids).tobytes()
-
     def __missing__(self, word: str) -> bytes:
-        """Encode a word, with or without a leading space, and remember its ids."""
-        if len(self) > _REMEMBERED:
+        if len(self) > self.remembered:
+            # Frequent words come back from the older half when they are met again.
             self.older = dict(self)
             self.clear()
         ids = self.older.get(word)
         if ids is None:
             letters = word.rstrip(_MARKS)
-            space = letters[:1] == " "
-            name = letters[1:] if space else letters
-            if not name.isalpha() or not name.isascii() and max(name) >= "\u0250":
-                ids = self._whole(word)
+            if not letters.isalpha() or not letters.isascii() and max(letters) >= "\u0250":
+                ids = self.whole(self.space + word)
             elif len(letters) < len(word):
                 # Marks after letters are a unit of their own.
-                ids = self[letters] + self[word[len(letters) :]]
+                ids = self[letters] + self.whole(word[len(letters) :])
             else:
                 # One run of Latin letters is one unit of the tokenizer's model.
-                if not name.isascii():
-                    name = name.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                units = self.model.tokenize("\u0120" + name if space else name)
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                units = self.model.tokenize("\u0120" + letters if self.space else letters)
                 ids = array(self.code, [u.id for u in units]).tobytes()
         self[word] = ids
         return ids
 
+    def whole(self, text: str) -> bytes:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(self.code, found[0].ids).tobytes()
+
+
+class CachedEncoder:
+    """Token ids of texts, as bytes, encoding each distinct word once.
+
+    For byte-level tokenizers that split words together with one leading
+    space: a text can be cut before a space or around a line break without
+    changing its ids, unless more white space (or the end of the text) stands
+    there. Texts with such white space, and tokenizers of other kinds, are
+    encoded whole.
+    """
+
+    def __init__(self, tokenizer: str, dtype: str, remembered: int = 500_000):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        code = {"<u2": "H", "<u4": "I"}[dtype]
+        self.first, self.others = (
+            _Words(self.tokenizer, code, space, remembered) for space in ("", " ")
+        )
+        self.line_break = self.first.whole("\n")
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = '"pre_tokenizer":{"type":"ByteLevel","add_prefix_space":false' in tokenizer
+        self.by_word &= '"normalizer":null' in tokenizer
+
     def encode(self, text: str) -> bytes:
         doubtful = (
             text[-2:].isspace()
@@ -159,25 +166,31 @@ class CachedEncoder(dict):
             or any(token in text for token in self.special)
         )
         if doubtful or not self.by_word:
-            return self._whole(text)
-        words = []
+            return self.first.whole(text)
+        lines = []
         for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            words += ["\n", first, *map(" ".__add__, rest)]
-        return b"".join(map(self.__getitem__, words[1:]))
+            first, *others = line.split(" ")
+            ids = b"".join(map(self.others.__getitem__, others))
+            lines.append(self.first[first] + ids if first else ids)
+        return self.line_break.join(lines)
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str, dtype: str) -> CachedEncoder:
+def _encoder(tokenizer: str, dtype: str, remembered: int) -> CachedEncoder:
     """The encoder that all tasks of a Python worker share."""
-    return CachedEncoder(tokenizer, dtype)
+    return CachedEncoder(tokenizer, dtype, remembered)
 
 
 SHARD = "shard long, name string, least long, most long, n_rows long, n_ids long, dtype string"
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = None, shards: int | None = None
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int | None = None,
+    shards: int | None = None,
+    remembered: int = 500_000,
 ) -> None:
     """Encode ``text`` of ``docs`` and write the ids in ascending ``doc_id`` order.
 
@@ -185,7 +198,9 @@ def write_token_store(
     documents without doc_id come first, under ``NO_KEY``; rows that repeat a
     doc_id are stored one after another, in order of their texts. ``path``
     must be a new folder that all machines share. ``tokenizer_file`` is read
-    once by the driver. Columns besides doc_id and text are ignored.
+    once by the driver. A Python worker keeps the ids of up to twice
+    ``remembered`` words, about 200 bytes each; fewer take less memory and more
+    time. Columns besides doc_id and text are ignored.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -200,7 +215,8 @@ def write_token_store(
         number = TaskContext.get().partitionId()
         name = f"{number:06d}-{uuid.uuid4().hex}"
         files, folder = open_folder(path)
-        encoder = _encoder(tokenizer, dtype)
+        pa.default_memory_pool().release_unused()
+        encoder = _encoder(tokenizer, dtype, remembered)
         keys, lengths = [], [np.zeros(1, np.int64)]
         with files.open_output_stream(f"{folder}/{name}.ids") as out:
             for batch in batches:
