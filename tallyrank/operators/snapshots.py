@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyrank.sources.versioned import VersionedTable
+from tallyrank.sources.versioned import DeltaTable
 
 ARTICLE_COLUMNS = ["id", "title", "xml", "dumped_at"]
 
@@ -33,27 +33,6 @@ def latest_articles(articles: DataFrame) -> DataFrame:
     return latest_per_id(articles).select(*ARTICLE_COLUMNS)
 
 
-def merge_articles(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert: an incoming version replaces the stored one unless it is older.
-
-    Both sides carry id, title, xml, dumped_at, path, line_no.
-    """
-    new = latest_per_id(incoming)
-    cols = ["title", "xml", "dumped_at", "path", "line_no"]
-    joined = current.alias("c").join(new.alias("n"), "id", "full")
-    take_new = F.col("c.id").isNull() | (
-        F.col("n.id").isNotNull()
-        & (
-            F.struct(F.col("n.dumped_at"), F.col("n.path"), F.col("n.line_no"))
-            >= F.struct(F.col("c.dumped_at"), F.col("c.path"), F.col("c.line_no"))
-        )
-    )
-    return joined.select(
-        F.coalesce(F.col("n.id"), F.col("c.id")).alias("id"),
-        *[F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols],
-    )
-
-
 STORED_SCHEMA = (
     "id bigint, title string, xml string, dumped_at timestamp, path string, line_no bigint"
 )
@@ -63,11 +42,11 @@ class ArticleTable:
     """A persistent article table keyed by id, merged one batch of rows at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, STORED_SCHEMA)
+        self.table = DeltaTable(spark, root, STORED_SCHEMA, latest_per_id)
 
     def apply(self, batch_key: str, incoming: DataFrame) -> bool:
         """Upsert a batch of article rows; False when the batch was applied before."""
-        return self.table.apply(batch_key, lambda current: merge_articles(current, incoming))
+        return self.table.apply(batch_key, latest_per_id(incoming))
 
     def current(self) -> DataFrame:
         return self.table.read().select(*ARTICLE_COLUMNS)

@@ -40,7 +40,11 @@ class ScratchTable:
 
 def remove(path: str) -> None:
     """Delete a folder that this process wrote with ``store``; other paths are refused."""
-    spark = _written.pop(path)
+    remove_folder(_written.pop(path), path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; for callers that wrote it themselves in this run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 

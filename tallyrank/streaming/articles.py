@@ -15,7 +15,10 @@ from tallyrank.sources.articles import articles_of, classify_dump_lines, quarant
 from tallyrank.sources.tables import ARTICLE_DUMP
 
 
-def run_article_upsert(spark: SparkSession, source_dir: str, state_root: str, once: bool = True) -> None:
+def run_article_upsert(
+    spark: SparkSession, source_dir: str, state_root: str, once: bool = True, files_per_batch: int | None = None
+) -> None:
+    """Apply all new dump files, at most ``files_per_batch`` at a time if that is given."""
     table = ArticleTable(spark, f"{state_root}/table")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -26,8 +29,10 @@ def run_article_upsert(spark: SparkSession, source_dir: str, state_root: str, on
         table.apply(f"batch-{batch_id}", articles_of(classified))
         classified.unpersist()
 
-    stream = spark.readStream.schema(ARTICLE_DUMP).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_root}/checkpoint")
+    reader = spark.readStream.schema(ARTICLE_DUMP)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(process).option("checkpointLocation", f"{state_root}/checkpoint")
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     query = writer.start()
     if once:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.tokens import whitespace_tokens
-from tallyrank.sources.versioned import VersionedTable
+from tallyrank.sources.versioned import DeltaTable
 
 COUNT_SCHEMA = "word string, cnt bigint, last_day date"
 
@@ -18,28 +18,28 @@ def utc_day(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
-def merge_counts(current: DataFrame, lines: DataFrame, day: dt.date) -> DataFrame:
-    """Add one batch's token counts to the table; new words are inserted."""
-    batch = (
+def day_counts(lines: DataFrame, day: dt.date) -> DataFrame:
+    """Token counts of one batch of lines."""
+    return (
         lines.select(F.explode(whitespace_tokens(F.col("line"))).alias("word"))
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    joined = current.join(batch, "word", "full")
-    return joined.select(
-        "word",
-        (F.coalesce(F.col("cnt"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("cnt"),
-        F.when(F.col("n").isNotNull(), F.lit(day)).otherwise(F.col("last_day")).alias("last_day"),
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .withColumn("last_day", F.lit(day))
     )
 
 
+def added_counts(rows: DataFrame) -> DataFrame:
+    """Counts of several batches as one row per word, with the last day it occurred."""
+    return rows.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.max("last_day").alias("last_day"))
+
+
 class WordCountTable:
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root, COUNT_SCHEMA)
+        self.table = DeltaTable(spark, root, COUNT_SCHEMA, added_counts)
 
     def merge_day(self, day: dt.date, lines: DataFrame) -> bool:
         """Merge the lines of one arrival day; False when that day was merged before."""
-        return self.table.apply(day.isoformat(), lambda current: merge_counts(current, lines, day))
+        return self.table.apply(day.isoformat(), day_counts(lines, day))
 
     def current(self) -> DataFrame:
         return self.table.read()
