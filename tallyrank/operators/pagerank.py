@@ -31,7 +31,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.session import shared_root, work_folder
+from tallyrank.session import shared_root
+from tallyrank.sources.scratch import store
+from tallyrank.sources.versioned import read_if_present
 
 RESET = 0.15
 ITERATIONS = 5
@@ -43,12 +45,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     This computes ``df`` once and cuts its lineage completely: the result
     carries no trace of the plan that produced it, so iterative jobs whose
     state feeds each round twice keep a plan of constant size, and the
-    table survives the loss of any executor.
+    table survives the loss of any executor. It is removed when the process ends.
     """
-    spark = df.sparkSession
-    path = work_folder(spark, "lineage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return store(df, "lineage").df
 
 
 def materialize(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -201,12 +200,8 @@ def scaled_to_count(ranks: DataFrame) -> DataFrame:
 
 
 def rescaled(ranks: DataFrame) -> tuple[DataFrame, int]:
-    """Persist ``ranks``, then rescale them to sum to their count; also returns the count.
-
-    One pass computes the ranks, fills the cache and sums them; the scaled
-    table reads the cache (recomputed from lineage if an executor is lost).
-    """
-    kept = ranks.persist()
+    """Write ``ranks`` out once, rescaled to sum to their count; also returns the count."""
+    kept = cut_lineage(ranks)
     row = kept.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
     n, total = row["n"], row["s"]
     factor = n / total if total else 1.0
@@ -260,16 +255,14 @@ def iterate_to_convergence(
     if base is not None:
         base = materialize(base, "vid")
     ranks = cut_lineage(ranks)
-    done = 0
-    while done < max_rounds:
+    for _ in range(0, max_rounds, rounds_per_check):
         for _ in range(rounds_per_check - 1):
             ranks = _spread_round(ids, edges, ranks, base, reset)
         before = cut_lineage(ranks)
         ranks = cut_lineage(_spread_round(ids, edges, before, base, reset))
-        done += rounds_per_check
         if _max_relative_change(ranks, before) < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by over {tolerance} after {max_rounds} rounds")
 
 
 def graph_pagerank_converged(
@@ -315,9 +308,8 @@ def personalized_pagerank(
 
 
 def _last_round(spark: SparkSession, state_dir: str) -> int:
-    try:
-        done = spark.read.parquet(f"{state_dir}/progress")
-    except Exception:  # no progress written yet
+    done = read_if_present(spark, f"{state_dir}/progress")
+    if done is None:
         return 0
     return done.agg(F.max("round_no")).first()[0] or 0
 
@@ -328,6 +320,22 @@ def _record_round(spark: SparkSession, state_dir: str, round_no: int) -> None:
     )
 
 
+def _fingerprint(edges: DataFrame, reset: float) -> str:
+    """Tells whether a saved state belongs to these edges and this reset value."""
+    ends = edges.columns[:2]
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*ends))).first()
+    return f"{row[0]} edges, {row[1]}, reset {reset}"
+
+
+def _check_input(spark: SparkSession, state_dir: str, fingerprint: str) -> None:
+    """Record what a state folder belongs to, or refuse it for another input."""
+    stored = read_if_present(spark, f"{state_dir}/input")
+    if stored is None:
+        spark.createDataFrame([(fingerprint,)], "fingerprint string").write.parquet(f"{state_dir}/input")
+    elif stored.first()[0] != fingerprint:
+        raise ValueError(f"{state_dir} holds the ranks of other edges or another reset value")
+
+
 def resumable_rounds(
     spark: SparkSession,
     state_dir: str,
@@ -335,6 +343,7 @@ def resumable_rounds(
     step,
     iterations: int,
     stop_after: int | None = None,
+    fingerprint: str = "",
 ) -> DataFrame:
     """Apply ``step`` ``iterations`` times, persisting ranks after every round.
 
@@ -342,9 +351,11 @@ def resumable_rounds(
     appended to ``state_dir/progress``; a restart reads the last recorded
     round and continues from its ranks. ``stop_after`` ends the run early
     after that many rounds of this call, as a stop would. Returns the
-    ranks of the last completed round.
+    ranks of the last completed round. A folder whose run had another
+    ``fingerprint`` is refused.
     """
-    done = _last_round(spark, state_dir)
+    done = min(_last_round(spark, state_dir), iterations)
+    _check_input(spark, state_dir, fingerprint)
     if done > 0:
         ranks = spark.read.parquet(f"{state_dir}/round={done}")
     else:
@@ -379,6 +390,7 @@ def link_pagerank_resumable(
         lambda r: link_round(edges, r, reset),
         iterations,
         stop_after,
+        _fingerprint(edges, reset),
     )
 
 
@@ -401,5 +413,6 @@ def graph_pagerank_resumable(
         lambda r: _spread_round(ids, edges, r, None, reset),
         iterations,
         stop_after,
+        _fingerprint(edges, reset),
     )
     return unscaled

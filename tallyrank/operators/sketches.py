@@ -4,16 +4,13 @@
   standard deviation 1%, insensitive to repeated rows and to partitioning;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), rank error
   at most N / accuracy;
-* frequent items: Misra-Gries summaries built per partition with pandas and
-  merged across partitions, which under-count by at most N / (k + 1).
+* frequent items: exact counts, filtered by their share of all values.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,54 +65,12 @@ def approx_quantiles(
     return spark.createDataFrame(out, "p double, rank_estimate double")
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction of a counter table to at most k counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def frequent_items(df: DataFrame, col: str, support: float) -> DataFrame:
+    """Items that make up at least ``support`` of all non-null values, with their counts.
 
-
-def _partition_summary(col: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            total += len(values)
-            acc = acc.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(acc) > 4 * k:
-                acc = _prune(acc, k)
-        acc = _prune(acc, k)
-        yield pd.DataFrame(
-            {
-                "item": acc.index.astype(object),
-                "c": acc.values.astype("int64"),
-                "n": [0] * len(acc),
-            }
-        )
-        yield pd.DataFrame({"item": [None], "c": [0], "n": [total]})
-
-    return summarise
-
-
-def frequent_items(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
-    """Items whose count is at least ``support`` x N, with under-counted estimates.
-
-    Every item with count >= support x N is returned, none with count below
-    (support - error) x N, and each estimate is at most error x N below the
-    exact count. N is the number of non-null values.
+    The counts are exact: partial sums are taken before the shuffle, so
+    counting moves one row per task and distinct item.
     """
-    k = int(math.ceil(1.0 / error))
-    summaries = df.select(col).mapInPandas(
-        _partition_summary(col, k), schema="item string, c long, n long"
-    )
-    merged = summaries.groupBy("item").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-    merged = merged.cache()
-    total = merged.where(F.col("item").isNull()).agg(F.sum("n")).scalar()
-    # Each partition's summary under-counts an item by at most n_p / (k + 1),
-    # so the summed counters under-count by at most N / (k + 1) <= error x N.
-    return merged.where(F.col("item").isNotNull()).select(
-        F.col("item").alias(col), F.col("c").alias("cnt_estimate")
-    ).where(F.col("cnt_estimate") >= F.lit(support - error) * total)
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("cnt_estimate"))
+    total = counts.agg(F.sum("cnt_estimate")).scalar()
+    return counts.where(F.col("cnt_estimate") >= F.lit(support) * total)

@@ -5,47 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.operators.components import connected_components
 from tallyrank.operators.pagerank import cut_lineage
 
 
-def weakly_connected_components(kept: DataFrame, pruned: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """vid, component = the smallest vid of its weakly connected component.
-
-    Minimum-label propagation over undirected edges, with pointer jumping
-    (a vertex adopts the label of its label) so that labels travel along
-    long paths in few rounds. Stops when a round changes no label.
-    """
-    pairs = pruned.where(F.col("src_vid") != F.col("dst_vid")).select(
-        F.col("src_vid").alias("a"), F.col("dst_vid").alias("b")
-    )
-    neighbours = cut_lineage(
-        pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+def weakly_connected_components(kept: DataFrame, pruned: DataFrame) -> DataFrame:
+    """vid, component = the smallest vid of its weakly connected component."""
+    linked = connected_components(pruned.select("src_vid", "dst_vid")).withColumnRenamed("node", "vid")
+    return kept.select("vid").join(linked, "vid", "left").select(
+        "vid", F.coalesce("component", "vid").alias("component")
     )
-    labels = cut_lineage(kept.select("vid", F.col("vid").alias("component")))
-    for _ in range(max_rounds):
-        nbr_min = (
-            neighbours.join(labels.withColumnRenamed("vid", "b"), "b")
-            .groupBy(F.col("a").alias("vid"))
-            .agg(F.min("component").alias("m"))
-        )
-        spread = labels.join(nbr_min, "vid", "left").select(
-            "vid",
-            F.col("component").alias("old"),
-            F.least(F.col("component"), F.coalesce(F.col("m"), F.col("component"))).alias("component"),
-        )
-        hop = spread.select(F.col("vid").alias("component"), F.col("component").alias("jump"))
-        jumped = spread.join(hop, "component", "left").select(
-            "vid",
-            "old",
-            F.least(F.col("component"), F.coalesce(F.col("jump"), F.col("component"))).alias("component"),
-        )
-        # The old label travels with the row, so a change is found by a scan.
-        new_labels = cut_lineage(jumped)
-        changed = new_labels.where(F.col("component") != F.col("old")).limit(1).count()
-        labels = new_labels.select("vid", "component")
-        if changed == 0:
-            break
-    return labels
 
 
 def shortest_hops(kept: DataFrame, pruned: DataFrame, start: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 The graph: vertices are page ids (32-bit title hashes, or the normalised
 title itself with ``key="page_key"``) carrying a non-empty article title;
 edges are link occurrences between kept vertices, aggregated into
-multiplicities. Ranked graphs are kept per session and data folder so the
-allow-list report reuses the ranking of the whole-graph report.
+multiplicities. The whole-graph report ranks the given dump anew each time;
+the allow-list report reuses the last ranking of its data folder.
 """
 
 from __future__ import annotations
@@ -184,16 +184,17 @@ def top_pages_link(
 ) -> DataFrame:
     """Top 100 titles by 5 rounds of link PageRank.
 
-    Optionally writes the report lines, the one-row link statistics
-    (articles, linking titles, links, distinct links) and the malformed
-    dump lines.
+    Malformed dump lines go to ``quarantine_path``, or a new work folder.
+    Optionally writes the report lines and the one-row link statistics
+    (articles, linking titles, links, distinct links).
     """
-    a = articles(spark, data_dir, quarantine_path)
+    a = articles(spark, data_dir, quarantine_path or work_folder(spark, "quarantine"))
     links = L.extract_links(a)
     if stats is not None:
         write_table(L.link_stats(a, links), stats)
     top = ranking.top_ranked(PR.link_pagerank(L.distinct_links(links)), TOP_K)
     if report is not None:
+        top = PR.cut_lineage(top)
         write_rank_report(top, report, "link")
     return top
 
@@ -221,7 +222,7 @@ class RankedGraph:
     n_edges: int
 
 
-_RANKED: dict[tuple[int, str, str], RankedGraph] = {}
+_RANKED: dict[tuple[int, str], RankedGraph] = {}
 
 
 def rank_graph(g: PageGraph) -> RankedGraph:
@@ -230,18 +231,18 @@ def rank_graph(g: PageGraph) -> RankedGraph:
     return RankedGraph(ranks, n_vertices, int(n_edges))
 
 
-def ranked_graph(spark: SparkSession, data_dir: str, key: str = "hash32") -> RankedGraph:
-    """The ranked whole graph of a data folder, computed once per session."""
-    slot = (id(spark), data_dir, key)
-    if slot not in _RANKED:
-        _RANKED[slot] = rank_graph(_graph(spark, data_dir, key))
+def ranked_graph(
+    spark: SparkSession, data_dir: str, reuse: bool = False, quarantine_path: str | None = None
+) -> RankedGraph:
+    """The ranked whole graph of a data folder; with ``reuse``, as it was last ranked in this session."""
+    slot = (id(spark), data_dir)
+    if not reuse or slot not in _RANKED:
+        _RANKED[slot] = rank_graph(page_graph(articles(spark, data_dir, quarantine_path)))
     return _RANKED[slot]
 
 
 def forget_ranked_graphs() -> None:
-    """Drop the ranked graphs kept for reuse, releasing their cached ranks."""
-    for r in _RANKED.values():
-        r.ranks.unpersist()
+    """Drop the ranked graphs kept for reuse."""
     _RANKED.clear()
 
 
@@ -258,13 +259,19 @@ def pagerank_graph_all(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def top_pages_graph(
-    spark: SparkSession, data_dir: str, report: str | None = None, stats: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    report: str | None = None,
+    stats: str | None = None,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Top 100 pages by 5 rounds of graph PageRank.
 
+    Malformed dump lines go to ``quarantine_path``, or a new work folder.
     Optionally writes the report lines and the one-row graph statistics.
     """
-    top = _top_graph(ranked_graph(spark, data_dir))
+    quarantine = quarantine_path or work_folder(spark, "quarantine")
+    top = _top_graph(ranked_graph(spark, data_dir, quarantine_path=quarantine))
     if stats is not None:
         write_table(graph_stats(spark, data_dir), stats)
     if report is not None:
@@ -273,13 +280,13 @@ def top_pages_graph(
 
 
 def top_pages_graph_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    top = _top_graph(ranked_graph(spark, data_dir, key="page_key"))
+    top = _top_graph(rank_graph(_graph(spark, data_dir, key="page_key")))
     return top.select(F.col("vid").alias("page_key"), "title", "rank")
 
 
 def top_pages_in_list(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Top 100 listed pages by whole-graph rank, among the top (kept edge count) vertices."""
-    r = ranked_graph(spark, data_dir)
+    r = ranked_graph(spark, data_dir, reuse=True)
     listed = title_set(read_table(spark, data_dir, "title_lists"), ALLOW_LIST)
     eligible = ranking.in_title_list(ranking.top_eligible(r.ranks, r.n_vertices, r.n_edges), listed)
     top = ranking.top_ranked(eligible, TOP_K, tie="vid").select("vid", "title", "rank")
@@ -341,7 +348,9 @@ def pagerank_graph_resume(
     state = state_dir or work_folder(spark, "graph-pagerank-state")
     g = _graph(spark, data_dir)
     unscaled = PR.graph_pagerank_resumable(spark, g.kept, g.pruned, state, stop_after=stop_after)
-    return PR.with_titles(PR.rescaled(unscaled)[0], g.kept)
+    ranks = PR.with_titles(PR.rescaled(unscaled)[0], g.kept)
+    ranks.write.mode("overwrite").parquet(f"{state}/ranks")
+    return spark.read.parquet(f"{state}/ranks")
 
 
 # ---------------------------------------------------------------------------

@@ -26,8 +26,8 @@ def links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_articles_job(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Article rows of the dump; malformed lines go to ``quarantine_path`` when given."""
-    return articles(spark, data_dir, quarantine_path)
+    """Article rows of the dump; malformed lines go to ``quarantine_path``, or a new work folder."""
+    return articles(spark, data_dir, quarantine_path or work_folder(spark, "quarantine"))
 
 
 def article_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = counting.words(_corpus(spark, data_dir))
-    return sketches.frequent_items(tokens, "word", support=0.001, error=0.0001).select(
+    return sketches.frequent_items(tokens, "word", support=0.001).select(
         "word", F.col("cnt_estimate").cast("double")
     )
 
