@@ -45,7 +45,7 @@ _TAGS = {
     "article": 3.0, "main": 2.0, "p": 0.5, "h1": 0.5, "h2": 0.3, "h3": 0.3, "blockquote": 0.5, "pre": 0.5,
     "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "button": -8.0, "menu": -8.0,
     "dialog": -8.0, "head": -50.0, "header": -4.0, "li": -0.3,
-}
+}
 _BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:nav\w*|menu\w*|header|masthead|topbar|footer\w*|side-?bar\w*|ads?|advert\w*|sponsor\w*"
     r"|promo\w*|banner\w*|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe\w*|signup|login"
@@ -58,7 +58,7 @@ _CONTENT = re.compile(
     r"(?:^|[\s_-])(?:article\w*|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.I
 )
 _ROLES = {"navigation": -8.0, "banner": -8.0, "contentinfo": -8.0, "complementary": -8.0, "search": -8.0,
-          "main": 2.0, "article": 3.0}
+          "main": 2.0, "article": 3.0}
 _HINT = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\bhidden\b", re.I)
 _NEIGHBOUR = 0.6
 _SAME_ELEMENT = 0.8

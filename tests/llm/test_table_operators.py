@@ -38,7 +38,7 @@ def test_exact_duplicates_match_normalised_texts(spark):
     texts += [None, "", " \u00a0", base[3] + "c", "c" + base[3]]
     rows = [(i * 3 % 101, t, "s") for i, t in enumerate(texts)] + [(0, texts[0], "s")]
     got = exact_duplicates(spark.createDataFrame(rows, DOCS)).collect()
-    plain = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
+    plain = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
     groups = defaultdict(list)
     for doc, text, _ in rows:
         groups[plain(text)].append((-len(text or ""), doc))
@@ -149,7 +149,7 @@ def test_mix_meets_the_targets_and_repeats(spark):
 @pytest.mark.parametrize("task_texts", [20_000, 3])
 def test_repeated_passages_match_a_count_of_all_windows(spark, monkeypatch, task_texts):
     rng = random.Random(10)
-    draw = lambda n: "".join(rng.choice("abcdefgh \x00é") for _ in range(n))
+    draw = lambda n: "".join(rng.choice("abcdefgh \x00é") for _ in range(n))
     shared = [draw(n) for n in (120, 199, 230, 260, 700)]
     texts = [None, "", "short", "ab" * 300, "z" * 450, draw(900)]
     texts += [draw(rng.randrange(300)) + rng.choice(shared) + draw(rng.randrange(300)) for _ in range(60)]

@@ -20,7 +20,7 @@ from tallyrank.llm.url_rules import url_host, url_path, url_verdict
 RULES = [
     ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
     ("allow", "com", "/fr/"), ("block", "com", "/de/"), ("allow", "x.com", "/de/a"), ("block", "x.com", "/de/a"),
-]
+]
 
 
 def test_url_rules_match_a_scan_of_all_rules(spark):
@@ -73,13 +73,13 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
 
 def test_license_phrases_count_every_place(spark):
     texts = ["MIT License. The MIT\n license", "permit license", None, "", "GNU Lesser General Public License, v3",
-             "Licensed under CC BY-NC 4.0."]
+             "Licensed under CC BY-NC 4.0."]
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r[0] for r in df.select(license_column("text", phrases)).collect()]
     assert [(r.n_words, r.n_base, r.first_word, r.last_word) for r in got] == [
         (5, 2, 0, 3), (2, 0, None, None), (0, 0, None, None), (0, 0, None, None), (6, 1, 2, 2), (7, 0, None, None),
-    ]
+    ]
     assert [r.base_labels for r in got] == [["mit"], [], [], [], ["gpl"], []]
     assert [r.labels for r in got] == [["mit"], [], [], [], ["gpl", "lgpl"], ["cc-by-nc"]]
     assert all(0 <= r.score <= 1 for r in got)
@@ -101,7 +101,7 @@ def _brute_hits(text, items, window=10):
 
 def test_benchmark_hits_match_a_search_for_every_window(spark):
     rng = random.Random(2)
-    draw = lambda n: " ".join(rng.choice("a b c D é1 x".split()) for _ in range(n))
+    draw = lambda n: " ".join(rng.choice("a b c D é1 x".split()) for _ in range(n))
     items = [(i, draw(rng.choice([3, 7, 10, 14]))) for i in range(12)] + [(90, ""), (91, None), (2, draw(12))]
     texts = [draw(rng.randrange(60)) for _ in range(60)] + [None, "", "x-" + items[0][1] + "!", "zz"]
     index = benchmark_index(spark.createDataFrame(items, "item_id long, text string"))
@@ -135,7 +135,7 @@ def test_cached_encoder_equals_the_tokenizer(tokenizer_file):
         encoder = CachedEncoder(f.read(), "<u2")
     rng = random.Random(5)
     parts = ["a", "Foo", "é", " ", " ", " ", "\n", "\n", "\t", "'s", "'", ".", "!!", "12", "<|endoftext|>",
-             "\u00a0", "漢字", "ß", "don't", ",", "\r\n", "\x1c", "²", "_"]
+             "\u00a0", "漢字", "ß", "don't", ",", "\r\n", "\x1c", "²", "_"]
     for _ in range(20_000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(9)))
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
