@@ -30,7 +30,7 @@ def _table(spark, root):
 
 def test_delta_table_merges_compacts_and_skips_repeats(spark, scratch):
     for i in range(9):
-        table = _table(spark, scratch + "/t") if i % 4 == 0 else table  # noqa: F821
+        table = _table(spark, scratch + "/t") if i % 4 == 0 else table
         assert table.apply(f"b{i}", spark.createDataFrame([(i % 2, 1)], "k long, n long"))
         assert not table.apply(f"b{i}", spark.createDataFrame([(0, 99)], "k long, n long"))
     assert {tuple(r) for r in _table(spark, scratch + "/t").read().collect()} == {(0, 5), (1, 4)}
