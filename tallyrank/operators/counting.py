@@ -7,12 +7,14 @@ per task, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.functions.tokens import adjacent_pairs, bigrams, boundary_tokens, whitespace_tokens
 from tallyrank.operators.joins import bounded_broadcast
 
+MICROS_PER_DAY = 86_400_000_000
+
 
 def count_by_key(df: DataFrame, key: str, name: str = "cnt") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
@@ -53,12 +55,17 @@ def bigram_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return count_by_key(pairs, "bigram")
 
 
-def bigram_next_word_probability(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """first_word, next_word, cnt and the share of cnt among pairs starting with first_word."""
+def pair_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """first_word, next_word, cnt for every adjacent whitespace-token pair within a line."""
     pairs = lines.select(
         F.explode(adjacent_pairs(whitespace_tokens(F.col(line_col)))).alias("p")
     ).select(F.col("p.first").alias("first_word"), F.col("p.second").alias("next_word"))
-    counted = pairs.groupBy("first_word", "next_word").agg(F.count(F.lit(1)).alias("cnt"))
+    return pairs.groupBy("first_word", "next_word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def bigram_next_word_probability(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """first_word, next_word, cnt and the share of cnt among pairs starting with first_word."""
+    counted = pair_count(lines, line_col)
     totals = counted.groupBy("first_word").agg(F.sum("cnt").alias("total"))
     return counted.join(totals, "first_word").select(
         "first_word", "next_word", "cnt", (F.col("cnt") / F.col("total")).alias("prob")
@@ -141,27 +148,58 @@ def corpus_stats(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def top_words_per_file(lines: DataFrame, k: int = 10, spread: int = 32, line_col: str = "line") -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: str, item: str, best: list[Column], k: int, spread: int = 32
+) -> DataFrame:
+    """The ``k`` first rows of every group in the order ``best``, with their ``rank_no``.
+
+    A group that holds a large share of all rows is not ranked in one task:
+    its rows are first ranked within ``spread`` buckets of the hash of
+    ``item``, and only the ``k`` first of each bucket (at most ``k`` x
+    ``spread`` rows per group) meet in the final ranking.
+    """
+    bucket = F.pmod(F.xxhash64(item), F.lit(spread))
+    local = Window.partitionBy(group, "_bucket").orderBy(*best)
+    candidates = (
+        rows.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    )
+    final = Window.partitionBy(group).orderBy(*best)
+    return (
+        candidates.withColumn("rank_no", F.row_number().over(final))
+        .where(F.col("rank_no") <= k)
+        .drop("_bucket", "_r")
+    )
+
+
+def top_words_per_file(lines: DataFrame, k: int = 10, line_col: str = "line") -> DataFrame:
     """path, rank_no, word, cnt: the ``k`` most frequent whitespace tokens of each file.
 
-    Ties are broken by the word's bytes. A file that holds a large share of
-    all lines is not ranked in one task: each file's words are first ranked
-    within ``spread`` buckets of the word hash, and only the ``k`` best of
-    each bucket (at most ``k`` x ``spread`` rows per file) meet in the final
-    per-file ranking.
+    Ties are broken by the word's bytes.
     """
     per_file = (
         lines.select("path", F.explode(whitespace_tokens(F.col(line_col))).alias("word"))
         .groupBy("path", "word")
         .agg(F.count(F.lit(1)).alias("cnt"))
-        .withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(spread)))
     )
-    order = [F.desc("cnt"), F.asc("word")]
-    local = Window.partitionBy("path", "_bucket").orderBy(*order)
-    candidates = per_file.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
-    final = Window.partitionBy("path").orderBy(*order)
+    return top_per_group(per_file, "path", "word", [F.desc("cnt"), F.asc("word")], k).select(
+        "path", F.col("rank_no").cast("int"), "word", "cnt"
+    )
+
+
+def words_per_day(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """event_day (UTC day of ``written_at``), word, cnt; rows without a time are left out."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("written_at") / MICROS_PER_DAY).cast("int"))
     return (
-        candidates.withColumn("rank_no", F.row_number().over(final))
-        .where(F.col("rank_no") <= k)
-        .select("path", F.col("rank_no").cast("int"), "word", "cnt")
+        lines.where(F.col("written_at").isNotNull())
+        .select(day.alias("event_day"), F.explode(whitespace_tokens(F.col(line_col))).alias("word"))
+        .groupBy("event_day", "word")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
+def top_words_per_day(lines: DataFrame, k: int = 100, line_col: str = "line") -> DataFrame:
+    """event_day, word, cnt: the ``k`` most frequent whitespace tokens of each day of writing."""
+    per_day = words_per_day(lines, line_col)
+    return top_per_group(per_day, "event_day", "word", [F.desc("cnt"), F.asc("word")], k).select(
+        "event_day", "word", "cnt"
     )

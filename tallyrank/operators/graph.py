@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.functions.articles import link_targets
 from tallyrank.functions.pages import page_id, page_key
 
 
@@ -48,6 +49,16 @@ def keyed_edges(links: DataFrame, key: str = "hash32") -> DataFrame:
     return links.select(ident(F.col("src")).alias("src_vid"), ident(F.col("dst")).alias("dst_vid"))
 
 
+def article_edges(articles: DataFrame, key: str = "hash32") -> DataFrame:
+    """(src_vid, dst_vid) of every link occurrence; the id of a title is computed once per article."""
+    ident = page_id if key == "hash32" else page_key
+    return (
+        articles.select(ident(F.col("title")).alias("src_vid"), "xml")
+        .select("src_vid", F.explode(link_targets(F.col("xml"))).alias("dst"))
+        .select("src_vid", ident(F.col("dst")).alias("dst_vid"))
+    )
+
+
 def build_graph(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """vid, n_titles (distinct non-empty titles), title (smallest of them, or '')."""
     titled = vertices.groupBy("vid").agg(

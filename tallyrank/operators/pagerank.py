@@ -27,16 +27,20 @@ continue from the last completed round when restarted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrank.operators.components import splittable
 from tallyrank.session import shared_root
 from tallyrank.sources.scratch import store
 from tallyrank.sources.versioned import read_if_present
 
 RESET = 0.15
 ITERATIONS = 5
+# A source is heavy when it has more than this many times an average partition's edges.
+HEAVY = 2
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -68,30 +72,80 @@ def materialize(df: DataFrame, key: str | None = None) -> DataFrame:
     return out
 
 
+@dataclass(frozen=True)
+class Edges:
+    """Weighted edges (source, target, share), stored by source for the rounds that read them.
+
+    Sources with more edges than a partition should hold lie apart in
+    ``heavy``, spread over all partitions. There are fewer of them than
+    partitions, so their ranks are broadcast.
+    """
+
+    usual: DataFrame
+    heavy: DataFrame | None = None
+    heavy_sources: DataFrame | None = None
+
+    @property
+    def table(self) -> DataFrame:
+        return self.usual if self.heavy is None else self.usual.unionByName(self.heavy)
+
+    def sent(self, ranks: DataFrame) -> DataFrame:
+        """What each edge carries from the rank of its source to its target: ``ranks``' columns."""
+        source, target, share = self.usual.columns
+        node = ranks.columns[0]
+        if self.heavy is not None:
+            ranks = cut_lineage(ranks)  # it is read twice
+        ranks = ranks.withColumnRenamed(node, source)
+        carried = self.usual.join(ranks, source)
+        if self.heavy is not None:
+            few = ranks.join(F.broadcast(self.heavy_sources), source, "left_semi")
+            carried = carried.unionByName(self.heavy.join(F.broadcast(few), source))
+        return carried.select(F.col(target).alias(node), (F.col("rank") * F.col(share)).alias("rank"))
+
+
+def stored_edges(edges: DataFrame) -> Edges:
+    """Write (source, target, share) out once, partitioned by source, with heavy sources apart."""
+    source, target, _ = edges.columns
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = edges.persist()
+    per_source = cached.groupBy(source).agg(F.count("*").alias("n"))
+    total, most = per_source.agg(F.sum("n"), F.max("n")).first()
+    if not total or most * parts <= total * HEAVY:
+        out = Edges(materialize(cached, source))
+    else:
+        heavy = cut_lineage(per_source.where(F.col("n") * parts > total * HEAVY).select(source))
+        out = Edges(
+            materialize(cached.join(F.broadcast(heavy), source, "left_anti"), source),
+            materialize(cached.join(F.broadcast(heavy), source, "left_semi"), target),
+            heavy,
+        )
+    cached.unpersist()
+    return out
+
+
 # ----------------------------------------------------------------------------
 # Link PageRank over exact titles
 # ----------------------------------------------------------------------------
 
 
-def link_edges(distinct_pairs: DataFrame) -> DataFrame:
+def link_edges(distinct_pairs: DataFrame) -> Edges:
     """src, dst, share = 1 / out_degree(src) for distinct (src, dst) pairs."""
     degree = distinct_pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    return distinct_pairs.join(degree, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")
+    return stored_edges(
+        distinct_pairs.join(splittable(degree), "src").select(
+            "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")
+        )
     )
 
 
-def link_initial_ranks(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("src").alias("title")).distinct().withColumn("rank", F.lit(1.0))
+def link_initial_ranks(edges: Edges) -> DataFrame:
+    return edges.table.select(F.col("src").alias("title")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def link_round(edges: DataFrame, ranks: DataFrame, reset: float = RESET) -> DataFrame:
+def link_round(edges: Edges, ranks: DataFrame, reset: float = RESET) -> DataFrame:
     """One round: ranked sources send rank x share; only receivers stay ranked."""
-    contribs = edges.join(ranks.withColumnRenamed("title", "src"), "src").select(
-        F.col("dst").alias("title"), (F.col("rank") * F.col("share")).alias("c")
-    )
-    return contribs.groupBy("title").agg(
-        (F.lit(reset) + F.lit(1.0 - reset) * F.sum("c")).alias("rank")
+    return edges.sent(ranks).groupBy("title").agg(
+        (F.lit(reset) + F.lit(1.0 - reset) * F.sum("rank")).alias("rank")
     )
 
 
@@ -106,7 +160,7 @@ def link_pagerank_rounds(
     The edge table is written out once. With ``materialize_each`` every
     round is written out too, for callers that read several rounds.
     """
-    edges = materialize(link_edges(distinct_pairs), "src")
+    edges = link_edges(distinct_pairs)
     ranks = link_initial_ranks(edges)
     for _ in range(iterations):
         ranks = link_round(edges, ranks, reset)
@@ -143,21 +197,55 @@ def link_pagerank_by_round(
     return out.select("title", "round_no", "rank")
 
 
+def surviving_pages(distinct_pairs: DataFrame) -> DataFrame:
+    """title of the pages that hold a link rank after every round, however many there are.
+
+    These lie on a cycle of links or can be reached from one. Each round
+    keeps the targets of the pages left so far, until none drops out.
+    """
+    pairs = cut_lineage(distinct_pairs)
+    alive = store(pairs.select(F.col("dst").alias("title")).distinct(), "survivors")
+    n = alive.df.count()
+    while True:
+        still = store(
+            pairs.join(splittable(alive.df.withColumnRenamed("title", "src")), "src", "left_semi")
+            .select(F.col("dst").alias("title"))
+            .distinct(),
+            "survivors",
+        )
+        left = still.df.count()
+        alive.drop()
+        if left == n:
+            return still.df
+        alive, n = still, left
+
+
+def link_pagerank_converged(
+    distinct_pairs: DataFrame, reset: float = RESET, tolerance: float = 1e-9
+) -> DataFrame:
+    """title, rank of the surviving pages in the limit of endless rounds."""
+    pages = surviving_pages(distinct_pairs)
+    edges = link_edges(distinct_pairs)
+    return iterate_to_convergence(pages, edges, pages.withColumn("rank", F.lit(1.0)), None, reset, tolerance)
+
+
 # ----------------------------------------------------------------------------
 # Graph PageRank over kept page ids
 # ----------------------------------------------------------------------------
 
 
-def graph_edges(pruned: DataFrame) -> DataFrame:
+def graph_edges(pruned: DataFrame) -> Edges:
     """src_vid, dst_vid, share = multiplicity / out_degree(src)."""
     degree = pruned.groupBy("src_vid").agg(F.sum("multiplicity").alias("out_degree"))
-    return pruned.join(degree, "src_vid").select(
-        "src_vid", "dst_vid", (F.col("multiplicity") / F.col("out_degree")).alias("share")
+    return stored_edges(
+        pruned.join(splittable(degree), "src_vid").select(
+            "src_vid", "dst_vid", (F.col("multiplicity") / F.col("out_degree")).alias("share")
+        )
     )
 
 
 def _spread_round(
-    ids: DataFrame, edges: DataFrame, ranks: DataFrame, base: DataFrame | None, reset: float
+    ids: DataFrame, edges: Edges, ranks: DataFrame, base: DataFrame | None, reset: float
 ) -> DataFrame:
     """rank'(v) = base(v) + (1 - reset) * sum of rank(u) x share(u, v), for every id.
 
@@ -166,17 +254,15 @@ def _spread_round(
     the shuffle), so a vertex that receives nothing still gets its row and
     no join with the vertex table is needed.
     """
-    damping = F.lit(1.0 - reset)
-    contribs = edges.join(ranks.withColumnRenamed("vid", "src_vid"), "src_vid").select(
-        F.col("dst_vid").alias("vid"), (damping * F.col("rank") * F.col("share")).alias("x")
-    )
+    node = ids.columns[0]
+    sent = edges.sent(ranks).withColumn("rank", F.col("rank") * (1.0 - reset))
     if base is None:
-        restart = ids.select("vid", F.lit(reset).alias("x"))
+        restart = ids.select(node, F.lit(reset).alias("rank"))
     else:
-        restart = ids.select("vid", F.lit(0.0).alias("x")).unionByName(
-            base.select("vid", F.col("b").alias("x"))
+        restart = ids.select(node, F.lit(0.0).alias("rank")).unionByName(
+            base.select(node, F.col("b").alias("rank"))
         )
-    return restart.unionByName(contribs).groupBy("vid").agg(F.sum("x").alias("rank"))
+    return restart.unionByName(sent).groupBy(node).agg(F.sum("rank").alias("rank"))
 
 
 def graph_pagerank_unscaled(
@@ -186,7 +272,7 @@ def graph_pagerank_unscaled(
     if iterations < 1:
         raise ValueError("graph PageRank needs at least one round")
     ids = materialize(kept.select("vid"), "vid")
-    edges = materialize(graph_edges(pruned), "src_vid")
+    edges = graph_edges(pruned)
     ranks = ids.withColumn("rank", F.lit(1.0))
     for _ in range(iterations):
         ranks = _spread_round(ids, edges, ranks, None, reset)
@@ -228,7 +314,7 @@ def graph_pagerank(
 
 
 def _max_relative_change(new: DataFrame, old: DataFrame) -> float:
-    joined = new.alias("n").join(old.alias("o"), "vid", "full")
+    joined = new.alias("n").join(old.alias("o"), new.columns[0], "full")
     diff = F.abs(F.coalesce(F.col("n.rank"), F.lit(0.0)) - F.coalesce(F.col("o.rank"), F.lit(0.0)))
     scale = F.greatest(F.abs(F.coalesce(F.col("n.rank"), F.lit(0.0))), F.lit(1e-300))
     return joined.agg(F.max(diff / scale)).first()[0] or 0.0
@@ -236,7 +322,7 @@ def _max_relative_change(new: DataFrame, old: DataFrame) -> float:
 
 def iterate_to_convergence(
     ids: DataFrame,
-    pruned: DataFrame,
+    edges: Edges,
     ranks: DataFrame,
     base: DataFrame | None,
     reset: float = RESET,
@@ -246,14 +332,15 @@ def iterate_to_convergence(
 ) -> DataFrame:
     """Run rounds until the largest relative change of one round is below ``tolerance``.
 
+    ``ids`` names the nodes in its only column.
     ``base`` gives the per-vertex restart term (vid, b); None means ``reset``
     for every vertex. Lineage is cut by writing the ranks out after every
     ``rounds_per_check`` rounds, where convergence is tested.
     """
-    edges = materialize(graph_edges(pruned), "src_vid")
-    ids = materialize(ids, "vid")
+    node = ids.columns[0]
+    ids = materialize(ids, node)
     if base is not None:
-        base = materialize(base, "vid")
+        base = materialize(base, node)
     ranks = cut_lineage(ranks)
     for _ in range(0, max_rounds, rounds_per_check):
         for _ in range(rounds_per_check - 1):
@@ -271,7 +358,7 @@ def graph_pagerank_converged(
     """vid, title, rank of the fixed point, rescaled to sum to the vertex count."""
     ids = kept.select("vid")
     ranks = ids.withColumn("rank", F.lit(1.0))
-    fixed = iterate_to_convergence(ids, pruned, ranks, None, reset, tolerance)
+    fixed = iterate_to_convergence(ids, graph_edges(pruned), ranks, None, reset, tolerance)
     return with_titles(scaled_to_count(fixed), kept)
 
 
@@ -295,7 +382,7 @@ def personalized_pagerank(
     base = seed_ids.withColumn("b", F.lit(reset / n_seeds))
     ids = kept.select("vid")
     start = base.select("vid", F.col("b").alias("rank"))
-    ranks = iterate_to_convergence(ids, pruned, start, base, reset, tolerance)
+    ranks = iterate_to_convergence(ids, graph_edges(pruned), start, base, reset, tolerance)
     positive = ranks.where(F.col("rank") > 0)
     total = positive.agg(F.sum("rank"))
     scored = positive.select("vid", (F.col("rank") / total.scalar()).alias("score"))
@@ -320,10 +407,10 @@ def _record_round(spark: SparkSession, state_dir: str, round_no: int) -> None:
     )
 
 
-def _fingerprint(edges: DataFrame, reset: float) -> str:
+def _fingerprint(edges: Edges, reset: float) -> str:
     """Tells whether a saved state belongs to these edges and this reset value."""
-    ends = edges.columns[:2]
-    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*ends))).first()
+    ends = edges.table.columns[:2]
+    row = edges.table.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*ends))).first()
     return f"{row[0]} edges, {row[1]}, reset {reset}"
 
 
@@ -382,7 +469,7 @@ def link_pagerank_resumable(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Link PageRank whose every round is persisted under ``state_dir``."""
-    edges = materialize(link_edges(distinct_pairs), "src")
+    edges = link_edges(distinct_pairs)
     return resumable_rounds(
         spark,
         state_dir,
@@ -405,7 +492,7 @@ def graph_pagerank_resumable(
 ) -> DataFrame:
     """Graph PageRank whose unscaled ranks are persisted every round; rescaled once at the end."""
     ids = materialize(kept.select("vid"), "vid")
-    edges = materialize(graph_edges(pruned), "src_vid")
+    edges = graph_edges(pruned)
     unscaled = resumable_rounds(
         spark,
         state_dir,

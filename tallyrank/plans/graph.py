@@ -22,6 +22,7 @@ from tallyrank.operators.joins import bounded_broadcast
 from tallyrank.plans import links as links_sql
 from tallyrank.plans.links import articles, merge_snapshots
 from tallyrank.session import work_folder
+from tallyrank.sources.articles import read_articles, read_dump_files
 from tallyrank.sources.sinks import write_rank_report, write_table
 from tallyrank.sources.tables import read_table
 from tallyrank.sources.text import title_set
@@ -45,7 +46,7 @@ def page_graph(article_rows: DataFrame, key: str = "hash32") -> PageGraph:
     many rounds of ranking follow.
     """
     vertices = G.keyed_vertices(article_rows, key)
-    edges = G.keyed_edges(L.link_pairs(article_rows), key)
+    edges = G.article_edges(article_rows, key)
     kept = PR.materialize(G.kept_vertices(vertices))
     return PageGraph(kept, PR.materialize(G.prune_graph(kept, edges)))
 
@@ -175,14 +176,26 @@ def ranks_per_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def link_pagerank_converged(spark: SparkSession, data_dir: str, stats: str | None = None) -> DataFrame:
+    """Link ranks after endless rounds.
+
+    The number of pages that keep a rank is written to ``stats``, or to a new work folder.
+    """
+    ranks = PR.link_pagerank_converged(_distinct_pairs(spark, data_dir))
+    write_table(ranks.agg(F.count("*").alias("n_surviving")), stats or work_folder(spark, "surviving-pages"))
+    return ranks
+
+
 def top_pages_link(
     spark: SparkSession,
     data_dir: str,
     report: str | None = None,
     stats: str | None = None,
     quarantine_path: str | None = None,
+    iterations: int = PR.ITERATIONS,
+    k: int = TOP_K,
 ) -> DataFrame:
-    """Top 100 titles by 5 rounds of link PageRank.
+    """The k highest titles by link PageRank.
 
     Malformed dump lines go to ``quarantine_path``, or a new work folder.
     Optionally writes the report lines and the one-row link statistics
@@ -192,17 +205,19 @@ def top_pages_link(
     links = L.extract_links(a)
     if stats is not None:
         write_table(L.link_stats(a, links), stats)
-    top = ranking.top_ranked(PR.link_pagerank(L.distinct_links(links)), TOP_K)
+    top = ranking.top_ranked(PR.link_pagerank(L.distinct_links(links), iterations), k)
     if report is not None:
         top = PR.cut_lineage(top)
         write_rank_report(top, report, "link")
     return top
 
 
-def top_pages_link_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pages_link_in_list(
+    spark: SparkSession, data_dir: str, list_name: str = ALLOW_LIST, k: int = TOP_K
+) -> DataFrame:
     ranks = PR.link_pagerank(_distinct_pairs(spark, data_dir))
-    listed = title_set(read_table(spark, data_dir, "title_lists"), ALLOW_LIST)
-    return ranking.top_ranked(ranking.in_title_list(ranks, listed), TOP_K)
+    listed = title_set(read_table(spark, data_dir, "title_lists"), list_name)
+    return ranking.top_ranked(ranking.in_title_list(ranks, listed), k)
 
 
 def pagerank_link_resume(
@@ -225,19 +240,23 @@ class RankedGraph:
 _RANKED: dict[tuple[int, str], RankedGraph] = {}
 
 
-def rank_graph(g: PageGraph) -> RankedGraph:
-    ranks, n_vertices = PR.graph_pagerank_counted(g.kept, g.pruned)
+def rank_graph(g: PageGraph, iterations: int = PR.ITERATIONS) -> RankedGraph:
+    ranks, n_vertices = PR.graph_pagerank_counted(g.kept, g.pruned, iterations)
     n_edges = g.pruned.agg(F.coalesce(F.sum("multiplicity"), F.lit(0))).first()[0]
     return RankedGraph(ranks, n_vertices, int(n_edges))
 
 
 def ranked_graph(
-    spark: SparkSession, data_dir: str, reuse: bool = False, quarantine_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    reuse: bool = False,
+    quarantine_path: str | None = None,
+    iterations: int = PR.ITERATIONS,
 ) -> RankedGraph:
     """The ranked whole graph of a data folder; with ``reuse``, as it was last ranked in this session."""
     slot = (id(spark), data_dir)
     if not reuse or slot not in _RANKED:
-        _RANKED[slot] = rank_graph(page_graph(articles(spark, data_dir, quarantine_path)))
+        _RANKED[slot] = rank_graph(page_graph(articles(spark, data_dir, quarantine_path)), iterations)
     return _RANKED[slot]
 
 
@@ -246,8 +265,8 @@ def forget_ranked_graphs() -> None:
     _RANKED.clear()
 
 
-def _top_graph(r: RankedGraph) -> DataFrame:
-    return ranking.top_ranked(r.ranks, min(TOP_K, r.n_edges, r.n_vertices), tie="vid")
+def _top_graph(r: RankedGraph, k: int = TOP_K) -> DataFrame:
+    return ranking.top_ranked(r.ranks, min(k, r.n_edges, r.n_vertices), tie="vid")
 
 
 def pagerank_graph_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -264,14 +283,16 @@ def top_pages_graph(
     report: str | None = None,
     stats: str | None = None,
     quarantine_path: str | None = None,
+    iterations: int = PR.ITERATIONS,
+    k: int = TOP_K,
 ) -> DataFrame:
-    """Top 100 pages by 5 rounds of graph PageRank.
+    """The k highest pages by graph PageRank.
 
     Malformed dump lines go to ``quarantine_path``, or a new work folder.
     Optionally writes the report lines and the one-row graph statistics.
     """
     quarantine = quarantine_path or work_folder(spark, "quarantine")
-    top = _top_graph(ranked_graph(spark, data_dir, quarantine_path=quarantine))
+    top = _top_graph(ranked_graph(spark, data_dir, quarantine_path=quarantine, iterations=iterations), k)
     if stats is not None:
         write_table(graph_stats(spark, data_dir), stats)
     if report is not None:
@@ -279,17 +300,47 @@ def top_pages_graph(
     return top
 
 
+def rank_dump_files(
+    spark: SparkSession,
+    folder: str,
+    iterations: int = PR.ITERATIONS,
+    k: int = TOP_K,
+    reports: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """ranking ('link' or 'graph'), page, title, rank: a dump of plain text files ranked both ways.
+
+    ``page`` is the title in the link ranking and the page id in the graph
+    ranking. The reports ``link`` and ``graph`` are written below
+    ``reports``, and malformed lines to ``quarantine_path``; each is a new
+    work folder unless given.
+    """
+    reports = reports or work_folder(spark, "rank-reports")
+    rows = read_articles(read_dump_files(spark, folder), quarantine_path or work_folder(spark, "quarantine"))
+    link = PR.cut_lineage(
+        ranking.top_ranked(PR.link_pagerank(L.distinct_links(L.link_pairs(rows)), iterations), k)
+    )
+    graph = PR.cut_lineage(_top_graph(rank_graph(page_graph(rows), iterations), k))
+    write_rank_report(link, f"{reports}/link", "link")
+    write_rank_report(graph, f"{reports}/graph", "graph")
+    return link.select(F.lit("link").alias("ranking"), F.col("title").alias("page"), "title", "rank").union(
+        graph.select(F.lit("graph"), F.col("vid").cast("string"), "title", "rank")
+    )
+
+
 def top_pages_graph_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     top = _top_graph(rank_graph(_graph(spark, data_dir, key="page_key")))
     return top.select(F.col("vid").alias("page_key"), "title", "rank")
 
 
-def top_pages_in_list(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
-    """Top 100 listed pages by whole-graph rank, among the top (kept edge count) vertices."""
+def top_pages_in_list(
+    spark: SparkSession, data_dir: str, report: str | None = None, list_name: str = ALLOW_LIST, k: int = TOP_K
+) -> DataFrame:
+    """The k highest listed pages by whole-graph rank, among the top (kept edge count) vertices."""
     r = ranked_graph(spark, data_dir, reuse=True)
-    listed = title_set(read_table(spark, data_dir, "title_lists"), ALLOW_LIST)
+    listed = title_set(read_table(spark, data_dir, "title_lists"), list_name)
     eligible = ranking.in_title_list(ranking.top_eligible(r.ranks, r.n_vertices, r.n_edges), listed)
-    top = ranking.top_ranked(eligible, TOP_K, tie="vid").select("vid", "title", "rank")
+    top = ranking.top_ranked(eligible, k, tie="vid").select("vid", "title", "rank")
     if report is not None:
         write_rank_report(top, report, "list")
     return top

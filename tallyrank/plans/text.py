@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.operators import counting, sketches
+from tallyrank.operators import association, counting, sketches
+from tallyrank.sources.scratch import store
 from tallyrank.sources.sinks import write_counts
 from tallyrank.sources.tables import read_table
-from tallyrank.sources.text import dictionary_tokens, split_text_lines
+from tallyrank.sources.text import dictionary_tokens, read_text_lines, split_text_lines
 
 TOP_K = 100
 
@@ -26,20 +27,24 @@ def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary_tokens(read_table(spark, data_dir, "dictionary_lines"))
 
 
+def _written(counts: DataFrame, output: str | None, key: str) -> DataFrame:
+    """Write counts to ``output`` if there is one; they are computed once for it and the caller."""
+    if output is not None:
+        counts = store(counts, "counts").df
+        write_counts(counts, output, key)
+    return counts
+
+
 def word_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whitespace-token frequencies of the corpus; optionally written as key-tab-count text."""
     counts = counting.word_count(_corpus(spark, data_dir))
-    if output is not None:
-        write_counts(counts, output, "word")
-    return counts
+    return _written(counts, output, "word")
 
 
 def bigram_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Adjacent whitespace-token pair frequencies; optionally written as key-tab-count text."""
     counts = counting.bigram_count(_corpus(spark, data_dir))
-    if output is not None:
-        write_counts(counts, output, "bigram")
-    return counts
+    return _written(counts, output, "bigram")
 
 
 def dictionary_word_count(
@@ -47,9 +52,7 @@ def dictionary_word_count(
 ) -> DataFrame:
     """Word-boundary token frequencies restricted to the dictionary's tokens."""
     counts = counting.dictionary_word_count(_corpus(spark, data_dir), _dictionary(spark, data_dir))
-    if output is not None:
-        write_counts(counts, output, "word")
-    return counts
+    return _written(counts, output, "word")
 
 
 def dictionary_word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,31 @@ def top_words_per_file(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return counting.top_words_per_file(_corpus(spark, data_dir), k)
 
 
+def top_words_per_day(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The k most frequent whitespace tokens of every UTC day of writing."""
+    return counting.top_words_per_day(_corpus(spark, data_dir), k)
+
+
+def trending_words(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Words used unusually often on a day, compared with the seven days before it."""
+    return association.trending_words(_corpus(spark, data_dir), k)
+
+
+def word_count_of_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """``word_count`` over plain text files."""
+    return _written(counting.word_count(read_text_lines(spark, folder)), output, "word")
+
+
+def bigram_count_of_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """``bigram_count`` over plain text files."""
+    return _written(counting.bigram_count(read_text_lines(spark, folder)), output, "bigram")
+
+
+def bigram_collocations(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The k word pairs of a folder of plain text files that most look like fixed phrases."""
+    return association.collocations(read_text_lines(spark, folder), k)
+
+
 def bigram_next_word_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.bigram_next_word_probability(_corpus(spark, data_dir))
 

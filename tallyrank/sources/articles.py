@@ -14,7 +14,7 @@ Malformed lines are quarantined with their reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.articles import dump_fields, parsed_id, trim_control
@@ -23,6 +23,20 @@ ARTICLE = "article"
 SKIPPED = "skipped"
 MALFORMED = "malformed"
 
+# Where a line comes from; a dump has as many of these as its source can tell.
+PLACE = ("path", "line_no", "dumped_at")
+
+
+def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
+    """path, line of every line in a folder of plain text dump files."""
+    return spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
+    )
+
+
+def _place(dump: DataFrame) -> list[str]:
+    return [c for c in PLACE if c in dump.columns]
+
 
 def classify_dump_lines(dump: DataFrame) -> DataFrame:
     """Every dump line with status, reason and, for articles, id, title, xml.
@@ -30,9 +44,7 @@ def classify_dump_lines(dump: DataFrame) -> DataFrame:
     The fields are split once into their own column, so the split of a long
     line is not repeated for each value derived from it.
     """
-    split = dump.select(
-        "path", "line_no", "dumped_at", "line", dump_fields(F.col("line")).alias("_fields")
-    )
+    split = dump.select(*_place(dump), "line", dump_fields(F.col("line")).alias("_fields"))
     fields = F.col("_fields")
     n = F.size(fields)
     with_id = split.withColumn("_id", parsed_id(trim_control(F.get(fields, 0))))
@@ -51,9 +63,7 @@ def classify_dump_lines(dump: DataFrame) -> DataFrame:
     )
     is_article = status == F.lit(ARTICLE)
     return with_id.select(
-        "path",
-        "line_no",
-        "dumped_at",
+        *_place(dump),
         "line",
         status.alias("status"),
         reason.alias("reason"),
@@ -65,21 +75,21 @@ def classify_dump_lines(dump: DataFrame) -> DataFrame:
 
 def articles_of(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == F.lit(ARTICLE)).select(
-        "path", "line_no", "dumped_at", "id", "title", "xml"
+        *_place(classified), "id", "title", "xml"
     )
 
 
 def quarantine_of(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == F.lit(MALFORMED)).select(
-        "path", "line_no", "dumped_at", "reason", "line"
+        *_place(classified), "reason", "line"
     )
 
 
 def read_articles(dump: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Article rows of the dump: path, line_no, dumped_at, id, title, xml.
+    """Article rows of the dump: id, title, xml, after those of ``PLACE`` that the dump has.
 
     When ``quarantine_path`` is given, malformed lines are appended there as
-    parquet with path, line number, reason and the raw line.
+    parquet with their place, the reason and the raw line.
     """
     classified = classify_dump_lines(dump)
     if quarantine_path is not None:

@@ -168,3 +168,34 @@ def test_graph_round_has_one_shuffle(spark, five):
     ranks.write.format("noop").mode("overwrite").save()
     plan = ranks._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_a_source_with_most_links_is_spread_over_the_partitions(spark):
+    links = [("", f"t{i}") for i in range(400)] + [(f"t{i}", f"t{i + 1}") for i in range(40)] + [("t1", "")]
+    pairs = spark.createDataFrame(links, "src string, dst string")
+    edges = PR.link_edges(pairs)
+    assert [r["src"] for r in edges.heavy_sources.collect()] == [""]
+    sizes = [r["count"] for r in edges.heavy.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 200
+    ranks = {v: 1.0 for v, _ in links}
+    out = {v: sum(s == v for s, _ in links) for v in ranks}
+    for _ in range(3):
+        sums = {}
+        for s, d in links:
+            if s in ranks:
+                sums[d] = sums.get(d, 0.0) + ranks[s] / out[s]
+        ranks = {v: 0.15 + 0.85 * x for v, x in sums.items()}
+    close({r["title"]: r["rank"] for r in PR.link_pagerank(pairs, 3).collect()}, ranks)
+
+
+def test_link_ranks_in_the_limit(spark):
+    # c-d is a cycle that leads to e and f; a and b lie before it, and g links to itself.
+    links = [("a", "b"), ("b", "c"), ("c", "d"), ("d", "c"), ("d", "e"), ("e", "f"), ("g", "g"), ("a", "c")]
+    ranks = PR.link_pagerank_converged(spark.createDataFrame(links, "src string, dst string"))
+    # c = 0.15 + 0.85 d / 2 and d = 0.15 + 0.85 c
+    c = (0.15 + 0.425 * 0.15) / (1 - 0.425 * 0.85)
+    d = 0.15 + 0.85 * c
+    e = 0.15 + 0.425 * d
+    close({r["title"]: r["rank"] for r in ranks.collect()}, {"c": c, "d": d, "e": e, "f": 0.15 + 0.85 * e, "g": 1.0}, 1e-6)
+    none = PR.link_pagerank_converged(spark.createDataFrame([("a", "b")], "src string, dst string"))
+    assert none.count() == 0

@@ -5,7 +5,12 @@ import os
 
 import pytest
 
-from tallyrank.operators.pagerank import graph_pagerank_converged, iterate_to_convergence, link_pagerank_resumable
+from tallyrank.operators.pagerank import (
+    graph_edges,
+    graph_pagerank_converged,
+    iterate_to_convergence,
+    link_pagerank_resumable,
+)
 from tallyrank.plans import graph
 from tallyrank.sources.versioned import DeltaTable, read_if_present
 from tallyrank.streaming import word_counts
@@ -58,7 +63,7 @@ def test_unfinished_ranks_are_not_returned(spark):
     edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (2, 3, 1)], "src_vid long, dst_vid long, multiplicity long")
     ranks = ids.selectExpr("vid", "1d AS rank")
     with pytest.raises(RuntimeError, match="after 2 rounds"):
-        iterate_to_convergence(ids, edges, ranks, None, rounds_per_check=2, max_rounds=2)
+        iterate_to_convergence(ids, graph_edges(edges), ranks, None, rounds_per_check=2, max_rounds=2)
     assert graph_pagerank_converged(ids.selectExpr("vid", "'t' AS title"), edges, tolerance=1e-3).count() == 3
 
 
