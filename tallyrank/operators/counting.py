@@ -171,7 +171,7 @@ def top_per_group(
     )
 
 
-def top_words_per_file(lines: DataFrame, k: int = 10, line_col: str = "line") -> DataFrame:
+def top_words_per_file(lines: DataFrame, k: int = 10, spread: int = 32, line_col: str = "line") -> DataFrame:
     """path, rank_no, word, cnt: the ``k`` most frequent whitespace tokens of each file.
 
     Ties are broken by the word's bytes.
@@ -181,7 +181,7 @@ def top_words_per_file(lines: DataFrame, k: int = 10, line_col: str = "line") ->
         .groupBy("path", "word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    return top_per_group(per_file, "path", "word", [F.desc("cnt"), F.asc("word")], k).select(
+    return top_per_group(per_file, "path", "word", [F.desc("cnt"), F.asc("word")], k, spread).select(
         "path", F.col("rank_no").cast("int"), "word", "cnt"
     )
 
