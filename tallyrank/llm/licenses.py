@@ -3,7 +3,8 @@
 A text is reduced to its words (``texts.letter_digit_words``), one space
 apart, so punctuation, case and line breaks don't matter. Each rule is a
 regular expression with a keyword; only rules whose keyword occurs are run.
-Detections of higher priority suppress those that lie inside them.
+The wording of licenses and notices comes before their names. Detections of
+higher priority suppress those that lie inside them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyrank.llm.license_wording import WORDING
 from tallyrank.llm.texts import letter_digit_words, utf8
 
 # Licenses by label, with the names that texts use for them.
@@ -84,12 +86,24 @@ MENTIONS = (
     (2, 0.8, r"(?:the )?(?:gnu )?{name}(?: version)? v?[0-9]+(?: [0-9]+)*"),
     (1, 0.6, r"{name}"),
 )
+_WORDING_PRIORITY = 5
+# A grant, from this priority on, overrules a reservation of all rights at most so many characters before it.
+_GRANT_PRIORITY = 3
+_GRANT_WITHIN = 500
+_RESERVED = "all rights reserved"
 
 
 @cache
 def rules() -> dict[str, list[tuple[int, float, str, re.Pattern]]]:
-    """Rules by keyword, the longest word of the license's name: priority, score, label, expression."""
+    """Rules by keyword, the longest word that a match must hold: priority, score, label, expression."""
     found: dict[str, list[tuple[int, float, str, re.Pattern]]] = {}
+    for label, wordings in WORDING.items():
+        for wording in wordings:
+            fixed = re.sub(r"\([^()]*\)\??|<[0-9]+>", "?", wording).split()
+            keyword = max((w for w in fixed if w.isalnum()), key=len)
+            gaps = re.sub(r" <([0-9]+)>", r"(?: [^ ]+){0,\1}?", wording)
+            expression = re.compile(f"(?<= ){gaps}(?= )")
+            found.setdefault(keyword, []).append((_WORDING_PRIORITY, 1.0, label, expression))
     for label, names in LICENSES.items():
         for name in names.split(", "):
             common = {"license", "licence", "public", "general", "software", "open", "creative", "commons"}
@@ -104,7 +118,8 @@ def detections(line: str, words: set[str]) -> list[tuple[int, int, str, float]]:
     """start, end, label and score of what the rules find in space-separated words.
 
     A detection inside one of higher priority, or inside a longer one of the
-    same priority, is suppressed.
+    same priority, is suppressed. So is "all rights reserved" in a copyright
+    line that a license follows.
     """
     found = [
         (-priority, m.start() - m.end(), m.start(), m.end(), label, score)
@@ -113,9 +128,14 @@ def detections(line: str, words: set[str]) -> list[tuple[int, int, str, float]]:
         for priority, score, label, expression in signatures
         for m in expression.finditer(line)
     ]
+    grants = [
+        start for rank, _, start, _, label, _ in found if -rank >= _GRANT_PRIORITY and label != "proprietary"
+    ]
     kept: list[tuple[int, int, str, float]] = []
     reach: list[tuple[int, int]] = []
     for _, _, start, end, label, score in sorted(found):
+        if line[start:end] == _RESERVED and any(0 <= g - end <= _GRANT_WITHIN for g in grants):
+            continue
         if not any(a <= start and end <= b for a, b in reach):
             reach.append((start, end))
             kept.append((start, end, label, score))

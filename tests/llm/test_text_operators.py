@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from tallyrank.llm.decontaminate import benchmark_hits, benchmark_index, without_benchmarks
 from tallyrank.llm.language_id import fit_languages, language_column, with_known_language
-from tallyrank.llm.licenses import license_column
+from tallyrank.llm.license_wording import WORDING
+from tallyrank.llm.licenses import license_column, scan
 from tallyrank.llm.main_text import main_text, main_text_column, minimum_cut
 from tallyrank.llm.token_store import CachedEncoder, PerfectHash, read_token_store, write_token_store
 from tallyrank.llm.url_rules import url_host, url_path, url_verdict
@@ -85,6 +86,33 @@ def test_license_phrases_count_every_place(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_license_texts_are_found_without_their_names():
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    bsd = """Copyright (c) 1999, A. Author
+ * All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without modification, are permitted provided
+ * that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+ * notice. 2. Redistributions in binary form must reproduce it in the materials provided with the distribution."""
+    third = " 3. Neither the name of the author nor the names of others may be used to endorse or promote products."
+    for text, labels in [
+        (grant, ["mit"]),
+        (f"{fee}, provided that the above copyright notice appears in all copies.", ["isc"]),
+        (f"{fee}. THE SOFTWARE IS PROVIDED", ["0bsd"]),
+        (f"{bsd} THIS SOFTWARE IS PROVIDED", ["bsd-2-clause"]),
+        (bsd + third, ["bsd-3-clause"]),
+        ("Copyright A. Author. All rights reserved.", ["proprietary"]),
+        ("All rights reserved. " + "word " * 200 + grant, ["mit", "proprietary"]),
+        (f"{grant}. All rights reserved.", ["mit", "proprietary"]),
+    ]:
+        assert scan(text.encode(), {})["labels"] == labels, text
+    for label, wordings in WORDING.items():
+        for wording in wordings:
+            if wording.replace(" ", "").isalnum():
+                assert label in scan(wording.encode(), {})["labels"], wording
+
+
 def _brute_hits(text, items, window=10):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
     hit, found = set(), set()
