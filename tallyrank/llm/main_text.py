@@ -57,6 +57,8 @@ _BOILERPLATE = re.compile(
 _CONTENT = re.compile(
     r"(?:^|[\s_-])(?:article\w*|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.I
 )
+# Boilerplate that may well be longer than the article.
+_COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
 _ROLES = {"navigation": -8.0, "banner": -8.0, "contentinfo": -8.0, "complementary": -8.0, "search": -8.0,
           "main": 2.0, "article": 3.0}
 _HINT = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\bhidden\b", re.I)
@@ -67,15 +69,21 @@ _SAME_ELEMENT = 0.8
 @dataclass
 class Element:
     tag: str
-    weight: float
+    above: int
     number: int
     family: int
+    reward: float = 0.0
+    penalty: float = 0.0
+    comments: bool = False
+    # How much of the penalty counts.
+    scale: float = 1.0
 
 
 @dataclass
 class Block:
     parts: list[str] = field(default_factory=list)
     weight: float = 0.0
+    element: int = 0
     family: int = 0
     linked: int = 0
 
@@ -83,25 +91,26 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _hints(attributes: str) -> float:
-    """Weight of an element's class, id and role."""
-    weight = 0.0
+def _hints(attributes: str) -> list[float]:
+    """Weights of an element's class, id and role."""
+    weights = []
     for name, *values in _HINT.findall(attributes):
         value = "".join(values)
         if name.lower() == "role":
-            weight += _ROLES.get(value.lower(), 0.0)
+            weights.append(_ROLES.get(value.lower(), 0.0))
         elif name:
-            weight += -8.0 * bool(_BOILERPLATE.search(value)) or 1.0 * bool(_CONTENT.search(value))
+            weights.append(-8.0 * bool(_BOILERPLATE.search(value)) or 1.0 * bool(_CONTENT.search(value)))
         else:
-            weight -= 8.0
-    return weight
+            weights.append(-8.0)
+    return weights
 
 
-def read_blocks(page: str) -> list[Block]:
-    """Blocks of text in page order, with the summed weights of the elements around them."""
+def read_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Blocks of text and elements in page order; the blocks have no weights yet."""
     blocks, block = [], Block()
-    open_: list[Element] = [Element("", 0.0, 0, 0)]
-    links = count = 0
+    elements = [Element("", 0, 0, 0)]
+    open_ = [*elements]
+    links = 0
 
     def end_block() -> None:
         nonlocal block
@@ -114,7 +123,7 @@ def read_blocks(page: str) -> list[Block]:
         text, tag = token["text"], token["tag"]
         if text:
             if not block.parts:
-                block.weight, block.family = open_[-1].weight, open_[-1].family
+                block.element, block.family = open_[-1].number, open_[-1].family
             block.parts.append(text)
             block.linked += len(text) * bool(links)
             continue
@@ -138,15 +147,66 @@ def read_blocks(page: str) -> list[Block]:
         elif tag not in _EMPTY:
             if tag in _CLOSES_ITSELF and open_[-1].tag == tag:
                 open_.pop()
-            count += 1
-            above = open_[-1]
-            weight = above.weight + _TAGS.get(tag, 0.0) * (tag != "header" or above.weight <= 0)
-            if token["attributes"]:
-                weight += _hints(token["attributes"])
-            family = above.number if tag in _LEAVES else count
-            open_.append(Element(tag, weight, count, family))
+            above, number = open_[-1].number, len(elements)
+            element = Element(tag, above, number, above if tag in _LEAVES else number)
+            weights = [_TAGS.get(tag, 0.0) * (tag != "header")]
+            # What html and body say of themselves holds for the whole page.
+            if token["attributes"] and tag not in ("html", "body"):
+                weights += _hints(token["attributes"])
+                element.comments = bool(_COMMENTS.search(token["attributes"]))
+            element.reward = sum(w for w in weights if w > 0)
+            element.penalty = sum(w for w in weights if w < 0)
+            elements.append(element)
+            open_.append(element)
     end_block()
-    return blocks
+    return blocks, elements
+
+
+def _summed_weights(elements: list[Element]) -> list[float]:
+    """Weight of each element and all around it; a header counts against its blocks outside of content only."""
+    sums = [0.0]
+    for e in elements[1:]:
+        above = sums[e.above]
+        penalty = e.penalty + _TAGS["header"] * (e.tag == "header" and above <= 0)
+        sums.append(above + e.reward + e.scale * penalty)
+    return sums
+
+
+def weigh_blocks(read: list[tuple[str, Block]], elements: list[Element]) -> None:
+    """Give each block the summed weights of the elements around it.
+
+    An element that holds more than half of the text outside links is hardly
+    boilerplate, whatever its name: many pages stand in one form, or in a
+    ``no-sidebar``. The less text outside of it reads as content, the less its
+    penalty counts. Comments are often longer than the article, so theirs
+    counts in full from a tenth of their length on.
+    """
+    prose = [0] * len(elements)
+    for text, block in read:
+        prose[block.element] += max(0, len(text) - block.linked)
+    for e in reversed(elements[1:]):
+        prose[e.above] += prose[e.number]
+    # Each of these elements lies in the one before it.
+    within: dict[int, list[tuple[str, Block]]] = {i: [] for i, n in enumerate(prose) if 2 * n > prose[0] or not i}
+    innermost = [0]
+    for e in elements[1:]:
+        innermost.append(e.number if e.number in within else innermost[e.above])
+    for text, block in read:
+        within[innermost[block.element]].append((text, block))
+    sums, relief, outside = _summed_weights(elements), 0.0, 0
+    for number, own in within.items():
+        e = elements[number]
+        if number:
+            share = outside / prose[number]
+            e.scale = min(1.0, 10 * share if e.comments else share * share)
+            relief -= (1 - e.scale) * e.penalty
+        for text, block in own:
+            block.weight = sums[block.element] + relief
+            if content_score(text, block) > 0:
+                outside += max(0, len(text) - block.linked)
+    sums = _summed_weights(elements)
+    for _, block in read:
+        block.weight = sums[block.element]
 
 
 def content_score(text: str, block: Block) -> float:
@@ -252,7 +312,9 @@ def _source_side(
 
 def main_text(page: str) -> str:
     """The blocks that the cut calls content, a blank line apart; empty if there are none."""
-    read = [(text, block) for block in read_blocks(page) if (text := block.text())]
+    blocks, elements = read_blocks(page)
+    read = [(text, block) for block in blocks if (text := block.text())]
+    weigh_blocks(read, elements)
     edges, last = [], {}
     for i, (_, block) in enumerate(read):
         if i:

@@ -72,6 +72,25 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert main_text("<div>" * 3000 + "A long sentence stands alone here, deep inside of the page.") != ""
 
 
+def test_main_text_of_pages_inside_one_boilerplate_element():
+    first = "The first paragraph of the article tells at some length what happened in the town on that day."
+    article = f"<h1>The title of the article</h1><p>{first}</p><p>{first}</p>"
+    want = f"The title of the article\n\n{first}\n\n{first}"
+    around = '<div class="menu"><a href="/">Home</a></div>{}<div class="footer"><p>All about this site.</p></div>'
+    for page in [
+        f'<html class="no-js menu"><body class="no-sidebar" id="search"><article>{article}</article></body></html>',
+        f"<body><form action='/'>{around.format(article)}</form></body>",
+        f"<body>{around.format(f'<div class=no-sidebar>{article}</div>')}</body>",
+        f"<form><div class='has-widgets'><article><header><h1>The title of the article</h1></header>"
+        f"<p>{first}</p><p>{first}</p></article></div></form>",
+    ]:
+        assert main_text(page) == want, page
+    # Long comments stay out, also inside a form around the whole page.
+    comments = f"<div class='comments'>{'<p>A reader has a lot to say about all of this, as readers often do.</p>' * 20}</div>"
+    assert main_text(f"<body>{article}{comments}</body>") == want
+    assert main_text(f"<form>{comments}{article}</form>") == want
+
+
 def test_license_phrases_count_every_place(spark):
     texts = ["MIT License. The MIT\n license", "permit license", None, "", "GNU Lesser General Public License, v3",
              "Licensed under CC BY-NC 4.0."]
