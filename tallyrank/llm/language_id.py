@@ -128,7 +128,11 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 800) -> Language
 
 
 def language_column(text: Column | str, model: LanguageModel) -> Column:
-    """lang and score of each text, as a struct; ``und`` and 0 for a text without letters."""
+    """lang and score of each text, as a struct.
+
+    ``und`` and 0 for a text without letters, and for every text if the model
+    knows no language.
+    """
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
@@ -149,7 +153,11 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows in whose text no language can be recognised.
 
     Learns from the rows that carry a ``lang``. Rows without a single letter
-    go; all others stay unchanged, also those whose label the model doubts.
+    go; all others stay unchanged, also those whose label the model doubts,
+    and all of them if no row carries a ``lang`` to learn from.
     """
-    found = language_column(docs["text"], fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = language_column(docs["text"], model)
     return docs.where(found["lang"] != UNKNOWN)

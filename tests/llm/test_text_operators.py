@@ -172,6 +172,12 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert with_known_language(odd.limit(0)).count() == 0
 
 
+def test_texts_without_any_language_label_are_kept(spark):
+    rows = [(1, "Some words", None), (2, " 12 !", None), (3, "\u6f22\u5b57", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in with_known_language(docs).collect()) == [1, 3]
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
