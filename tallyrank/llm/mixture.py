@@ -120,6 +120,8 @@ def mix_sources(
         source = group["source"].iloc[0]
         source = None if pd.isna(source) else source
         passes, rest = divmod(targets[source], max(1, sizes[source]))
+        # Rows arrive in any order, and the documents taken depend on it.
+        group = group.sort_values("size", ignore_index=True)
         group["taken"] = documents_by_length(
             group["size"].to_numpy(), group["n"].to_numpy(), round(rest)
         )

@@ -146,6 +146,17 @@ def test_mix_meets_the_targets_and_repeats(spark):
     assert mix_sources(docs.limit(0), {}).count() == 0
 
 
+def test_mix_of_many_lengths_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(11)
+    rows = [(i, "w " * rng.randrange(1, 900), "a") for i in range(700)]
+    runs = []
+    for parts in (1, 3, 7):
+        rng.shuffle(rows)
+        docs = spark.createDataFrame(rows, DOCS).repartition(parts)
+        runs.append({r.doc_id: r.copies for r in mix_sources(docs, {"a": 1}, 0.4).collect()})
+    assert runs[0] == runs[1] == runs[2]
+
+
 @pytest.mark.parametrize("task_texts", [20_000, 3])
 def test_repeated_passages_match_a_count_of_all_windows(spark, monkeypatch, task_texts):
     rng = random.Random(10)
