@@ -3,8 +3,8 @@
 A source's target is a number of words. Whole passes over the source come
 first; the rest of the target is a budget that single documents must fill.
 Documents are counted by exact length. Every length gives its share of the
-budget, and bounded-knapsack dynamic programming over the documents left
-fills what remains. Which documents of a length are taken is drawn by a
+budget, rounded by a seeded hash, and bounded-knapsack dynamic programming
+over the documents left fills the small remainder. Which documents of a length are taken is drawn by a
 seeded hash of their ids.
 """
 
@@ -22,6 +22,8 @@ from tallyrank.sources.scratch import store
 
 # Documents of one source and length are ranked in this many parts.
 _PARTS = 4096
+# A wider search for an exact fit keeps at most so many sums in memory.
+_MOST_SUMS = 4_000_000
 
 
 def source_targets(
@@ -76,17 +78,36 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     return taken
 
 
-def documents_by_length(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """Number of documents of each length (all above 0) that fill ``budget`` words."""
-    taken = (counts * (budget / max(1, int(sizes @ counts)))).astype(np.int64)
-    taken = np.minimum(taken, counts)
-    left = budget - int(sizes @ taken)
-    # Long documents first, until the table of reachable sums is small.
-    for i in np.argsort(-sizes):
-        more = min(counts[i] - taken[i], max(0, left - 2 * int(sizes.max())) // sizes[i])
-        taken[i] += more
-        left -= int(more * sizes[i])
-    return taken + fill_budget(sizes, counts - taken, max(0, left))
+def documents_by_length(
+    sizes: np.ndarray, counts: np.ndarray, budget: int, draws: np.ndarray
+) -> np.ndarray:
+    """Number of documents of each length (all above 0) that fill ``budget`` words.
+
+    Every length gives its share, rounded up or down by chance: ``draws`` are
+    random numbers from 0 to 1, and the lower a length's draw is for the
+    fraction it lacks, the sooner it is rounded up.
+    """
+    share = counts * (budget / max(1, int(sizes @ counts)))
+    down = np.minimum(share.astype(np.int64), counts)
+    order = np.argsort(draws / np.maximum(share - down, 1e-12), kind="stable")
+    by_draw = np.argsort(draws, kind="stable")
+    best = down
+    # A few long documents' words stay open for an exact fit; more of them if none is found.
+    longest = int(sizes.max(initial=0))
+    for spare in (1, 2, 4, 8, 16, 32, 64):
+        if spare > 2 and spare * longest > _MOST_SUMS:
+            break
+        taken = down.copy()
+        room = budget - int(sizes @ down) - spare * longest
+        up = order[np.cumsum(sizes[order]) <= room]
+        taken[up] = np.minimum(taken[up] + 1, counts[up])
+        left = max(0, budget - int(sizes @ taken))
+        taken[by_draw] += fill_budget(sizes[by_draw], (counts - taken)[by_draw], left)
+        if sizes @ taken > sizes @ best:
+            best = taken
+        if sizes @ best >= budget or room <= 0:
+            break
+    return best
 
 
 def mix_sources(
@@ -123,11 +144,14 @@ def mix_sources(
         # Rows arrive in any order, and the documents taken depend on it.
         group = group.sort_values("size", ignore_index=True)
         group["taken"] = documents_by_length(
-            group["size"].to_numpy(), group["n"].to_numpy(), round(rest)
+            group["size"].to_numpy(), group["n"].to_numpy(), round(rest), group["draw"].to_numpy()
         )
-        return group.assign(passes=int(passes))
+        return group.drop(columns="draw").assign(passes=int(passes))
 
     lengths = rows.groupBy("source", "size").agg(F.count("*").alias("n")).where("size > 0")
+    lengths = lengths.withColumn(
+        "draw", F.pmod(F.xxhash64(F.lit(seed), "source", "size"), F.lit(1_000_003)) / 1_000_003
+    )
     plans = lengths.groupBy("source").applyInPandas(
         plan,
         "source string, size long, n long, taken long, passes long",

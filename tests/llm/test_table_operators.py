@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from tallyrank.llm.exact_dedup import exact_duplicates
-from tallyrank.llm.mixture import fill_budget, mix_sources, mixed_documents, source_targets
+from tallyrank.llm.mixture import documents_by_length, fill_budget, mix_sources, mixed_documents, source_targets
 from tallyrank.llm.repeated_passages import without_repeated_passages
 from tallyrank.llm.simhash import fingerprint_links, near_duplicate_groups, simhash, without_near_duplicates
 
@@ -126,6 +126,19 @@ def test_budget_is_filled_exactly_where_a_subset_can():
         assert int(taken @ sizes) == max(s for s in sums if s <= budget)
 
 
+def test_rare_lengths_are_taken_as_often_as_others():
+    sizes, rng = np.arange(1, 1001), np.random.default_rng(12)
+    counts, budget = np.ones(1000, np.int64), 150_000
+    taken = np.zeros(1000)
+    for _ in range(200):
+        one = documents_by_length(sizes, counts, budget, rng.random(1000))
+        assert one @ sizes == budget
+        assert set(one) <= {0, 1}
+        taken += one / 200
+    for part in np.split(taken, 10):
+        assert abs(part.mean() - 0.3) < 0.03
+
+
 def test_mix_meets_the_targets_and_repeats(spark):
     rng = random.Random(8)
     rows = [(i, "w " * rng.choice([0, 1, 5, 17, 300]), rng.choice(["a", "a", "a", "b", None])) for i in range(600)]
