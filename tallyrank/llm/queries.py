@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.decontaminate import benchmark_hits, benchmark_index
 from tallyrank.llm.exact_dedup import exact_duplicates
+from tallyrank.llm.importance import resample
 from tallyrank.llm.language_id import fit_languages, language_column
 from tallyrank.llm.licenses import license_column
 from tallyrank.llm.main_text import main_text_column
 from tallyrank.llm.mixture import mix_sources
+from tallyrank.llm.packing import pack, tokenized_pieces
 from tallyrank.llm.repeated_passages import without_repeated_passages
 from tallyrank.llm.simhash import near_duplicate_groups
 from tallyrank.llm.texts import read
@@ -32,6 +34,7 @@ LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general pu
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (3, 1, 2)
+PACKED_TOKENIZER = "word_bpe_49k.json"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +149,20 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32, sequence_id, offset: documents in sequences of 2048 tokens.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PACKED_TOKENIZER)
+    pieces = tokenized_pieces(read(spark, data_dir, "documents"), tokenizer, end_id=0, capacity=2048)
+    return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), 2048)
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, n_features, weight, score, rank: a tenth of the documents drawn for their likeness to the benchmark."""
+    return resample(
+        read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), percent=10, least_words=20, seed=2024
+    )

@@ -34,15 +34,21 @@ NO_KEY = -(2**63)
 # Longer white space is cut at its end only; two line breaks, or a break and a space, are two units.
 _RUN = re.compile(r"\s\s+")
 # Byte-level tokenizers write bytes without a visible character as letters from U+0100 on.
-_MARKS = "!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~"
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~"
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and plain path of a folder that all machines share."""
-    if path.startswith("file:"):
-        path = "/" + path[5:].lstrip("/")
+    """File system and plain path of a folder that all machines share.
+
+    ``s3a`` and ``s3n`` are Hadoop's names of the scheme ``s3``.
+    """
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        path = "/" + rest.lstrip("/")
+    elif scheme in ("s3a", "s3n"):
+        path = f"s3:{rest}"
     return fs.FileSystem.from_uri(path)
 
 
@@ -118,7 +124,7 @@ class _Words(dict):
             self.clear()
         ids = self.older.get(word)
         if ids is None:
-            letters = word.rstrip(_MARKS)
+            letters = word.rstrip(MARKS)
             if not letters.isalpha() or not letters.isascii() and max(letters) >= "\u0250":
                 ids = self.whole(self.space + word)
             elif len(letters) < len(word):
@@ -127,7 +133,7 @@ class _Words(dict):
             else:
                 # One run of Latin letters is one unit of the tokenizer's model.
                 if not letters.isascii():
-                    letters = letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                    letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
                 units = self.model.tokenize("\u0120" + letters if self.space else letters)
                 ids = array(self.code, [u.id for u in units]).tobytes()
         self[word] = ids
