@@ -7,11 +7,14 @@ the side with most votes wins, ties going to the larger total margin.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ FAMILIES = {
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs.split()}
 UNKNOWN = "und"
 FEATURES = 4096
+# Separators are learned side by side, since each is a chain of small jobs.
+_FITS_AT_ONCE = 8
 
 # A-Z lower-cased; ASCII characters that are no letters become spaces.
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
@@ -116,13 +121,18 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 800) -> Language
         .persist()
     )
     learner = LinearSVC(regParam=1e-4, maxIter=25, standardization=False)
-    for i, pair in enumerate(model.pairs):
+
+    def separate(pair: tuple[str, str]) -> LinearSVCModel:
         one, two = model.sides(pair)
         rows = sample.where(F.col("lang").isin(one + two)).select(
             F.col("lang").isin(two).cast("double").alias("label"), "features"
         )
-        fitted = learner.fit(rows)
-        model.weights[i], model.offsets[i] = fitted.coefficients.toArray(), fitted.intercept
+        return learner.fit(rows)
+
+    sample.count()
+    with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
+        for i, fitted in enumerate(pool.map(inheritable_thread_target(sample.sparkSession)(separate), model.pairs)):
+            model.weights[i], model.offsets[i] = fitted.coefficients.toArray(), fitted.intercept
     sample.unpersist()
     return model
 
@@ -149,15 +159,20 @@ def language_column(text: Column | str, model: LanguageModel) -> Column:
     return predict(F.when(column.rlike(r"\p{L}"), column.cast("binary")))
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows in whose text no language can be recognised.
+def with_known_language(
+    docs: DataFrame, languages: Collection[str] | None = None, least_score: float = 0.0
+) -> DataFrame:
+    """``docs`` without the rows whose text is in none of ``languages``, by prediction.
 
-    Learns from the rows that carry a ``lang``. Rows without a single letter
-    go; all others stay unchanged, also those whose label the model doubts,
-    and all of them if no row carries a ``lang`` to learn from.
+    Learns from the rows that carry a ``lang``; ``languages`` are all that
+    were learned unless given. Rows without a letter go, and those predicted
+    with a score below ``least_score``, such as keys, codes and mixtures. The
+    other rows stay unchanged. If no row carries a ``lang`` to learn from,
+    all rows with a letter stay.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     found = language_column(docs["text"], model)
-    return docs.where(found["lang"] != UNKNOWN)
+    wanted = model.languages if languages is None else [*languages]
+    return docs.where(found["lang"].isin(wanted) & (found["score"] >= least_score))

@@ -10,6 +10,7 @@ higher priority suppress those that lie inside them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping
 from functools import cache
 
@@ -128,17 +129,24 @@ def detections(line: str, words: set[str]) -> list[tuple[int, int, str, float]]:
         for priority, score, label, expression in signatures
         for m in expression.finditer(line)
     ]
-    grants = [
+    grants = sorted(
         start for rank, _, start, _, label, _ in found if -rank >= _GRANT_PRIORITY and label != "proprietary"
-    ]
+    )
     kept: list[tuple[int, int, str, float]] = []
-    reach: list[tuple[int, int]] = []
+    # Kept detections that lie in no other one, so both their starts and their ends ascend.
+    starts: list[int] = []
+    ends: list[int] = []
     for _, _, start, end, label, score in sorted(found):
-        if line[start:end] == _RESERVED and any(0 <= g - end <= _GRANT_WITHIN for g in grants):
+        if line[start:end] == _RESERVED:
+            next_grant = bisect_left(grants, end)
+            if next_grant < len(grants) and grants[next_grant] - end <= _GRANT_WITHIN:
+                continue
+        before = bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
             continue
-        if not any(a <= start and end <= b for a, b in reach):
-            reach.append((start, end))
-            kept.append((start, end, label, score))
+        inside = slice(bisect_left(starts, start), bisect_right(ends, end))
+        starts[inside], ends[inside] = [start], [end]
+        kept.append((start, end, label, score))
     return kept
 
 

@@ -12,20 +12,22 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A tag without its ``>`` ends before the next one. No part of a page is read twice, however broken it is.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|textarea|svg|iframe|noscript|title|select)\b[^>]*>"
-    r".*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>"
-    r"|(?P<text>[^<]+|<)",
+    rf"|<(?P<raw>script|style|template|textarea|svg|iframe|noscript|title|select)\b{_ATTRIBUTES}>?"
+    r".*?(?:</(?P=raw)\s*+>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>{_ATTRIBUTES})>?"
+    r"|<[!?/][^<>]*+>?"
+    r"|(?P<text>[^<]++|<)",
     re.I | re.S,
 )
 # Elements that never end a block of text.
@@ -57,6 +59,11 @@ _BOILERPLATE = re.compile(
 _CONTENT = re.compile(
     r"(?:^|[\s_-])(?:article\w*|content|main|post|entry|story|body|text)(?:$|[\s_-])", re.I
 )
+# Elements that are never the article, however long they are.
+_NEVER = frozenset("nav footer aside menu dialog button".split())
+# Signs of an article: its own elements, or headings with paragraphs.
+_ARTICLES = frozenset("article main".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Boilerplate that may well be longer than the article.
 _COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
 _ROLES = {"navigation": -8.0, "banner": -8.0, "contentinfo": -8.0, "complementary": -8.0, "search": -8.0,
@@ -110,6 +117,7 @@ def read_blocks(page: str) -> tuple[list[Block], list[Element]]:
     blocks, block = [], Block()
     elements = [Element("", 0, 0, 0)]
     open_ = [*elements]
+    depth = Counter([""])
     links = 0
 
     def end_block() -> None:
@@ -141,12 +149,14 @@ def read_blocks(page: str) -> tuple[list[Block], list[Element]]:
         end_block()
         links = 0
         if token["close"]:
-            if any(e.tag == tag for e in open_):
+            if depth[tag]:
+                depth[open_[-1].tag] -= 1
                 while open_.pop().tag != tag:
-                    pass
+                    depth[open_[-1].tag] -= 1
         elif tag not in _EMPTY:
             if tag in _CLOSES_ITSELF and open_[-1].tag == tag:
                 open_.pop()
+                depth[tag] -= 1
             above, number = open_[-1].number, len(elements)
             element = Element(tag, above, number, above if tag in _LEAVES else number)
             weights = [_TAGS.get(tag, 0.0) * (tag != "header")]
@@ -158,6 +168,7 @@ def read_blocks(page: str) -> tuple[list[Block], list[Element]]:
             element.penalty = sum(w for w in weights if w < 0)
             elements.append(element)
             open_.append(element)
+            depth[tag] += 1
     end_block()
     return blocks, elements
 
@@ -172,14 +183,35 @@ def _summed_weights(elements: list[Element]) -> list[float]:
     return sums
 
 
+def _may_hold_article(elements: list[Element]) -> list[bool]:
+    """Whether each element has signs of an article inside, and no article lies beside it."""
+    articles, headings, paragraphs = ([0] * len(elements) for _ in range(3))
+    around = [0] * len(elements)
+    for e in elements[1:]:
+        articles[e.number] = e.tag in _ARTICLES
+        headings[e.number] = e.tag in _HEADINGS
+        paragraphs[e.number] = e.tag == "p"
+        around[e.number] = around[e.above] + (elements[e.above].tag in _ARTICLES)
+    for e in reversed(elements[1:]):
+        for signs in (articles, headings, paragraphs):
+            signs[e.above] += signs[e.number]
+    return [
+        e.tag not in _NEVER
+        and articles[e.number] + around[e.number] == articles[0]
+        and (articles[e.number] > 0 or headings[e.number] > 0 < paragraphs[e.number])
+        for e in elements
+    ]
+
+
 def weigh_blocks(read: list[tuple[str, Block]], elements: list[Element]) -> None:
     """Give each block the summed weights of the elements around it.
 
     An element that holds more than half of the text outside links is hardly
     boilerplate, whatever its name: many pages stand in one form, or in a
     ``no-sidebar``. The less text outside of it reads as content, the less its
-    penalty counts. Comments are often longer than the article, so theirs
-    counts in full from a tenth of their length on.
+    penalty counts, provided that the article may be inside. Comments are often
+    longer than the article, so theirs counts in full from a tenth of their
+    length on.
     """
     prose = [0] * len(elements)
     for text, block in read:
@@ -194,9 +226,10 @@ def weigh_blocks(read: list[tuple[str, Block]], elements: list[Element]) -> None
     for text, block in read:
         within[innermost[block.element]].append((text, block))
     sums, relief, outside = _summed_weights(elements), 0.0, 0
+    likely = _may_hold_article(elements)
     for number, own in within.items():
         e = elements[number]
-        if number:
+        if number and likely[number]:
             share = outside / prose[number]
             e.scale = min(1.0, 10 * share if e.comments else share * share)
             relief -= (1 - e.scale) * e.penalty

@@ -1,10 +1,13 @@
 """Operators on single texts and pages, against plain Python over made-up rows."""
 
+import html
 import itertools
 import os
 import random
 import re
+import time
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +94,40 @@ def test_main_text_of_pages_inside_one_boilerplate_element():
     assert main_text(f"<form>{comments}{article}</form>") == want
 
 
+def test_main_text_never_takes_a_footer_or_sidebar_for_the_article():
+    long = "This tells of something else at great length, and goes on for longer than the article. " * 3
+    assert main_text(f"<body><footer>{long}</footer></body>") == ""
+    assert main_text(f"<article><h1>Short.</h1></article><footer>{long}</footer>") == "Short."
+    aside = f"<div class='sidebar'><h3>Other</h3><p>{long}</p></div>"
+    assert main_text(f"<article><p>A short one.</p></article>{aside}") == "A short one."
+
+
+def test_main_text_of_data_pages_is_their_article(data_root):
+    """The pages mark their article as such; everything else around it has to go."""
+    tags = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1>|(</?(?:p|h[1-6]|li|ul|div)\b[^>]*>)|<[^>]*>", re.S)
+    for html_, in duckdb.sql(f"SELECT html FROM '{data_root}/sf0.1/pages.parquet'").fetchall():
+        article = re.search(r"<article>(.*?)</article>", html_ or "", re.S)
+        text = tags.sub(lambda m: "\0" if m[2] else " " * m[0].startswith("<br"), article[1]) if article else ""
+        blocks = [" ".join(html.unescape(block).split()) for block in text.split("\0")]
+        assert main_text(html_ or "") == "\n\n".join(b for b in blocks if b)
+
+
+@pytest.mark.parametrize("part", ["<title ", "<b ", "<b a='", "<!", "</", "<", "<div>", "<p a=\"'>x"])
+def test_broken_pages_take_time_in_proportion(part):
+    started = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    main_text("<div>" * 50_000 + "</p>" * 50_000)
+    assert time.process_time() - started < 20
+
+
+def test_many_license_names_take_time_in_proportion():
+    started = time.process_time()
+    names = b"Released under the MIT license, version 2. All rights reserved. GNU GPL and the Apache License. " * 10_000
+    found = scan(names, {"mit license": "mit"})
+    assert (found["n_base"], found["labels"]) == (10_000, ["apache", "gpl", "mit", "proprietary"])
+    assert time.process_time() - started < 40
+
+
 def test_license_phrases_count_every_place(spark):
     texts = ["MIT License. The MIT\n license", "permit license", None, "", "GNU Lesser General Public License, v3",
              "Licensed under CC BY-NC 4.0."]
@@ -170,6 +207,9 @@ def test_languages_of_held_out_texts(spark, sf001):
     odd = spark.createDataFrame([(1, None, "en"), (2, " 12 !", None), (3, "the", None)], "doc_id long, text string, lang string")
     assert [r[0] for r in odd.select(language_column("text", model)["lang"]).collect()][:2] == ["und", "und"]
     assert with_known_language(odd.limit(0)).count() == 0
+    few = docs.where("lang in ('en', 'de') and length(text) > 200").orderBy("doc_id").limit(300)
+    kept = with_known_language(few, languages=["de"], least_score=0.6).select("lang").distinct().collect()
+    assert [r[0] for r in kept] == ["de"]
 
 
 def test_texts_without_any_language_label_are_kept(spark):
