@@ -18,8 +18,8 @@ from tallyrank.sources.scratch import store
 
 
 def recognise_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents in which no language can be recognised."""
-    return with_known_language(docs)
+    """Drop the documents whose language cannot be told."""
+    return with_known_language(docs, least_score=0.55)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
