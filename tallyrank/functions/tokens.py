@@ -70,6 +70,14 @@ def boundary_tokens(line: Column) -> Column:
     )
 
 
+def word_runs(text: Column) -> Column:
+    """array<string> of the runs of word characters in ``text``, each lower-cased; null gives []."""
+    return F.coalesce(
+        F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}\p{Mn}_]+"), 0), F.lower),
+        F.array().cast("array<string>"),
+    )
+
+
 def split_lines(text: Column) -> Column:
     """array<string> of the lines of a stored text, as a line reader yields them.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.functions.tokens import adjacent_pairs, bigrams, boundary_tokens, whitespace_tokens
+from tallyrank.operators.components import splittable
 from tallyrank.operators.joins import bounded_broadcast
 
 MICROS_PER_DAY = 86_400_000_000
@@ -67,7 +68,7 @@ def bigram_next_word_probability(lines: DataFrame, line_col: str = "line") -> Da
     """first_word, next_word, cnt and the share of cnt among pairs starting with first_word."""
     counted = pair_count(lines, line_col)
     totals = counted.groupBy("first_word").agg(F.sum("cnt").alias("total"))
-    return counted.join(totals, "first_word").select(
+    return counted.join(splittable(totals), "first_word").select(
         "first_word", "next_word", "cnt", (F.col("cnt") / F.col("total")).alias("prob")
     )
 

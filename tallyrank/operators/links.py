@@ -79,12 +79,9 @@ def link_in_degree(articles: DataFrame, links: DataFrame) -> DataFrame:
 def wanted_pages(articles: DataFrame, links: DataFrame) -> DataFrame:
     """Targets that no article title equals: dst, n_sources, n_links."""
     per_pair = links.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
-    missing = per_pair.join(
-        article_titles(articles).withColumnRenamed("title", "dst"), "dst", "left_anti"
-    )
-    return missing.groupBy("dst").agg(
-        F.count(F.lit(1)).alias("n_sources"), F.sum("n").alias("n_links")
-    )
+    # One row for each target before the join, so that a much-wanted page is one row as well.
+    per_dst = per_pair.groupBy("dst").agg(F.count(F.lit(1)).alias("n_sources"), F.sum("n").alias("n_links"))
+    return per_dst.join(article_titles(articles).withColumnRenamed("title", "dst"), "dst", "left_anti")
 
 
 def orphan_pages(articles: DataFrame, links: DataFrame) -> DataFrame:

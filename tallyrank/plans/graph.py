@@ -9,7 +9,9 @@ the allow-list report reuses the last ranking of its data folder.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators import graph as G
 from tallyrank.operators import links as L
 from tallyrank.operators import pagerank as PR
-from tallyrank.operators import ranking, sketches, snapshots, traversal
+from tallyrank.operators import ranking, regions, search, sketches, snapshots, traversal
 from tallyrank.operators.joins import bounded_broadcast
 from tallyrank.plans import links as links_sql
 from tallyrank.plans.links import articles, merge_snapshots
@@ -25,7 +27,7 @@ from tallyrank.session import work_folder
 from tallyrank.sources.articles import read_articles, read_dump_files
 from tallyrank.sources.sinks import write_rank_report, write_table
 from tallyrank.sources.tables import read_table
-from tallyrank.sources.text import title_set
+from tallyrank.sources.text import read_title_list, title_set
 
 TOP_K = 100
 ALLOW_LIST = "universities"
@@ -150,6 +152,14 @@ def shortest_link_distance(spark: SparkSession, data_dir: str, start_title: str
     return traversal.shortest_hops(g.kept, g.pruned, start)
 
 
+def link_graph_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vid, component, region: the largest group of pages that reach each other, and what lies around it."""
+    g = _graph(spark, data_dir)
+    return regions.link_regions(g.kept.select("vid"), g.pruned.select("src_vid", "dst_vid")).withColumnRenamed(
+        "node", "vid"
+    )
+
+
 # ---------------------------------------------------------------- link ranking
 
 
@@ -337,15 +347,48 @@ def top_pages_in_list(
     spark: SparkSession, data_dir: str, report: str | None = None, list_name: str = ALLOW_LIST, k: int = TOP_K
 ) -> DataFrame:
     """The k highest listed pages by whole-graph rank, among the top (kept edge count) vertices."""
-    r = ranked_graph(spark, data_dir, reuse=True)
     listed = title_set(read_table(spark, data_dir, "title_lists"), list_name)
-    eligible = ranking.in_title_list(ranking.top_eligible(r.ranks, r.n_vertices, r.n_edges), listed)
-    top = ranking.top_ranked(eligible, k, tie="vid").select("vid", "title", "rank")
+    top = _top_listed(ranked_graph(spark, data_dir, reuse=True), listed, k)
     if report is not None:
         write_rank_report(top, report, "list")
     return top
 
 
+def _top_listed(r: RankedGraph, listed: DataFrame, k: int) -> DataFrame:
+    eligible = ranking.in_title_list(ranking.top_eligible(r.ranks, r.n_vertices, r.n_edges), listed)
+    return ranking.top_ranked(eligible, k, tie="vid").select("vid", "title", "rank")
+
+
+def title_list_reports(
+    spark: SparkSession, data_dir: str, lists: Mapping[str, str], k: int = TOP_K, reports: str | None = None
+) -> DataFrame:
+    """list_name, vid, title, rank: the k highest pages of every title list that is handed in as a text file.
+
+    ``lists`` maps names to files with one title a line, compared exactly. A
+    file that cannot be read is an error. One report per list is written below
+    ``reports``, or a new work folder, under the list's name.
+    """
+    reports = reports or work_folder(spark, "list-reports")
+    titles = {name: read_title_list(spark, path) for name, path in lists.items()}
+    ranked = ranked_graph(spark, data_dir, reuse=True)
+    found = []
+    for name, listed in titles.items():
+        top = PR.cut_lineage(_top_listed(ranked, listed, k))
+        write_rank_report(top, f"{reports}/{name}", "list")
+        found.append(top.select(F.lit(name).alias("list_name"), "vid", "title", "rank"))
+    return reduce(DataFrame.union, found)
+
+
+def search_articles(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """line_no, vid, title, rank: for each line of the dictionary, the k highest pages with all its words."""
+    ranks = ranked_graph(spark, data_dir, reuse=True).ranks.withColumnRenamed("vid", "page")
+    pages = articles(spark, data_dir).select(G.page_id(F.col("title")).alias("page"), "title", "xml")
+    searches = read_table(spark, data_dir, "dictionary_lines").select(
+        F.col("line_no").alias("search"), F.col("line").alias("phrase")
+    )
+    return search.search(pages, searches, ranks, k).toDF("line_no", "vid", "title", "rank")
+
+
 def top_pages_graph_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = merge_snapshots(spark, data_dir)
     return _top_graph(rank_graph(page_graph(latest)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrank.functions.pages import page_key
 from tallyrank.operators import links as L
-from tallyrank.operators import sketches, snapshots
+from tallyrank.operators import search, sketches, snapshots, spelling
 from tallyrank.session import work_folder
 from tallyrank.sources.articles import classify_dump_lines, line_validation, read_articles
 from tallyrank.sources.tables import read_table
@@ -30,6 +31,20 @@ def read_articles_job(spark: SparkSession, data_dir: str, quarantine_path: str |
     return articles(spark, data_dir, quarantine_path or work_folder(spark, "quarantine"))
 
 
+def article_keywords(
+    spark: SparkSession, data_dir: str, k: int = 10, quarantine_path: str | None = None
+) -> DataFrame:
+    """The k words that characterise each article best; malformed lines are set aside as in the reading job."""
+    return search.keywords(read_articles_job(spark, data_dir, quarantine_path), k)
+
+
+def link_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For links that reach no article, the articles whose titles are spelled almost the same."""
+    rows = articles(spark, data_dir)
+    titles = rows.where("title != ''").select(page_key(F.col("title")).alias("key"), "title")
+    return spelling.link_suggestions(titles, L.link_pairs(rows).select(page_key(F.col("dst")).alias("key")))
+
+
 def article_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_validation(dump(spark, data_dir))
 
