@@ -9,7 +9,7 @@ the allow-list report reuses the last ranking of its data folder.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators import graph as G
 from tallyrank.operators import links as L
 from tallyrank.operators import pagerank as PR
-from tallyrank.operators import ranking, regions, search, sketches, snapshots, traversal
+from tallyrank.operators import neighbourhoods, ranking, regions, search, sketches, snapshots, traversal
 from tallyrank.operators.joins import bounded_broadcast
 from tallyrank.plans import links as links_sql
 from tallyrank.plans.links import articles, merge_snapshots
@@ -154,10 +154,29 @@ def shortest_link_distance(spark: SparkSession, data_dir: str, start_title: str
 
 def link_graph_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """vid, component, region: the largest group of pages that reach each other, and what lies around it."""
+    return _measured(spark, data_dir, regions.link_regions)
+
+
+def page_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vid, n_reaching_estimate, closeness_estimate: how many pages lead to each page, and in how few clicks."""
+    return _measured(spark, data_dir, neighbourhoods.closeness)
+
+
+def page_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vid, n_neighbours, n_triangles, clustering: how closely the surroundings of each page are linked."""
+    return _measured(spark, data_dir, neighbourhoods.clustering)
+
+
+def page_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """vid, core: how deep each page lies in the densely linked heart of the graph."""
+    return _measured(spark, data_dir, neighbourhoods.core_numbers)
+
+
+def _measured(
+    spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     g = _graph(spark, data_dir)
-    return regions.link_regions(g.kept.select("vid"), g.pruned.select("src_vid", "dst_vid")).withColumnRenamed(
-        "node", "vid"
-    )
+    return measure(g.kept.select("vid"), g.pruned.select("src_vid", "dst_vid")).withColumnRenamed("node", "vid")
 
 
 # ---------------------------------------------------------------- link ranking
