@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.operators import association, counting, sketches
+from tallyrank.operators import association, bursts, counting, phrases, sketches
 from tallyrank.sources.scratch import store
 from tallyrank.sources.sinks import write_counts
 from tallyrank.sources.tables import read_table
@@ -104,6 +104,16 @@ def trending_words(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFr
     return association.trending_words(_corpus(spark, data_dir), k)
 
 
+def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a word was in much heavier use than over the whole time span."""
+    return bursts.word_bursts(_corpus(spark, data_dir))
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of any length that recur in a twentieth of all files."""
+    return phrases.repeated_phrases(_corpus(spark, data_dir))
+
+
 def word_count_of_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """``word_count`` over plain text files."""
     return _written(counting.word_count(read_text_lines(spark, folder)), output, "word")
