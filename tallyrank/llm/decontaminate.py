@@ -8,7 +8,6 @@ scanned word by word against it, and each hit is verified word for word.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import repeat
 
 import numpy as np
@@ -32,28 +31,38 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class WindowIndex:
-    """The windows of all test items, by length: hashes, and the items of each exact window."""
+    """The windows of all test items in flat arrays.
+
+    ``ids`` holds the word numbers of all items end to end. For each length of
+    a window there are the hashes in order, the place in ``ids`` where each
+    begins, and a table that marks the first bits of all hashes. That takes
+    about 16 bytes for a word, besides the distinct words themselves.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], window: int = 10):
         self.numbers: dict[bytes, int] = {}
-        windows: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
+        self.items, parts = [], [np.zeros(0, np.int32)]
         for item, text in items:
             words = letter_digit_words(text)
-            ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.int64)
-            width = min(window, len(ids))
-            for i in range(len(ids) - width + 1 if width else 0):
-                windows[width][ids[i : i + width].tobytes()].add(item)
-        self.windows = {n: dict(found) for n, found in windows.items()}
-        self.hashes = {
-            n: self._hash_set(np.frombuffer(b"".join(found), np.int64), n)
-            for n, found in self.windows.items()
-        }
-
-    def _hash_set(self, ids: np.ndarray, n: int) -> np.ndarray:
-        """Marks the hashes of windows laid end to end, in a table by their first bits."""
-        table = np.zeros(2**22, bool)
-        table[self._hashes(ids, n)[::n] >> _SHIFT] = True
-        return table
+            if words:
+                self.items.append(item)
+                found = (self.numbers.setdefault(w, len(self.numbers) + 1) for w in words)
+                parts.append(np.fromiter(found, np.int32, len(words)))
+        self.ids = np.concatenate(parts)
+        lengths = np.array([len(p) for p in parts[1:]], np.int64)
+        ends = np.cumsum(lengths)
+        self.first = ends - lengths
+        # How many words of the item are left from each place on.
+        left = np.repeat(ends, lengths) - np.arange(len(self.ids))
+        widths = np.repeat(np.minimum(lengths, window), lengths)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for n in np.unique(widths).tolist():
+            places = np.flatnonzero((widths == n) & (left >= n))
+            hashes = self._hashes(self.ids, n)[places]
+            order = np.argsort(hashes)
+            marks = np.zeros(2**22, bool)
+            marks[hashes >> _SHIFT] = True
+            self.windows[n] = hashes[order], places[order].astype(np.int32), marks
 
     @staticmethod
     def _hashes(ids: np.ndarray, n: int) -> np.ndarray:
@@ -73,13 +82,17 @@ class WindowIndex:
         ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
         edges = np.zeros(len(ids) + 1, np.int64)
         items: set[str] = set()
-        for n, windows in self.windows.items():
+        for n, (known, places, marks) in self.windows.items():
             if len(ids) < n:
                 continue
-            maybe = self.hashes[n][self._hashes(ids, n) >> _SHIFT] & (ids[: len(ids) - n + 1] > 0)
-            for at in np.flatnonzero(maybe):
-                if found := windows.get(ids[at : at + n].tobytes()):
-                    items |= found
+            hashes = self._hashes(ids, n)
+            maybe = np.flatnonzero(marks[hashes >> _SHIFT] & (ids[: len(hashes)] > 0))
+            first, last = (np.searchsorted(known, hashes[maybe], side) for side in ("left", "right"))
+            alike = np.flatnonzero(first < last)
+            for at, a, b in zip(*(x[alike].tolist() for x in (maybe, first, last)), strict=True):
+                equal = [p for p in places[a:b].tolist() if np.array_equal(self.ids[p : p + n], ids[at : at + n])]
+                if equal:
+                    items.update(self.items[i] for i in np.searchsorted(self.first, equal, "right") - 1)
                     edges[at] += 1
                     edges[at + n] -= 1
         return len(ids), int(np.count_nonzero(np.cumsum(edges))), items

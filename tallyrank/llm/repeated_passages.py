@@ -138,8 +138,8 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int, at_once: int) -> It
             rows["key"].to_numpy(), rows["around"].to_pylist(), rows["left"].to_numpy(), length
         )
         found = np.flatnonzero(first >= 0)
-        names = rows["context"].to_numpy()[found]
-        return pa.record_batch({"context": names, "from": first[found], "to": last[found]})
+        names = {c: rows[c].to_numpy()[found] for c in ("key", "context")}
+        return pa.record_batch(names | {"from": first[found], "to": last[found]})
 
     held = None
     for batch in batches:
@@ -158,15 +158,16 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int, at_once: int) -> It
 def _crowded(contexts: DataFrame, length: int) -> DataFrame:
     """The same result for keys with too many texts for one task: their windows are dealt out."""
     windows = contexts.select(
+        "key",
         "context",
         "around",
         F.explode(F.sequence(F.lit(0), F.length("around") - length)).alias("start"),
-    ).select("context", "start", F.substring("around", F.col("start") + 1, F.lit(length)).alias("w"))
-    windows = windows.select("context", "start", F.sha2("w", 256).alias("w"))
+    ).select("key", "context", "start", F.substring("around", F.col("start") + 1, F.lit(length)).alias("w"))
+    windows = windows.select("key", "context", "start", F.sha2("w", 256).alias("w"))
     again = windows.groupBy("w").count().where("count > 1").select("w")
     return (
         windows.join(splittable(again), "w")
-        .groupBy("context")
+        .groupBy("key", "context")
         .agg(F.min("start").cast("long").alias("from"), F.max("start").cast("long").alias("to"))
     )
 
@@ -252,21 +253,21 @@ def repeated_ranges(texts: DataFrame, length: int = 200, task_texts: int = 20_00
         contexts.df.join(crowds.df, "key", "left_anti")
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(lambda b: _compare(b, length, task_texts), "context long, from long, to long")
+        .mapInArrow(lambda b: _compare(b, length, task_texts), "key long, context long, from long, to long")
         .union(_crowded(contexts.df.join(crowds.df, "key", "left_semi"), length))
     )
     # Texts around a sample that occur twice as a whole repeat from end to end.
-    copies = mixed.groupBy("context").agg(
+    copies = mixed.groupBy("key", "context").agg(
         F.count("*").alias("n"), F.max(F.col("last") - F.col("first")).alias("to")
     )
     found = (
-        compared.union(copies.where("n > 1").select("context", F.lit(0).cast("long"), "to"))
-        .groupBy("context")
+        compared.union(copies.where("n > 1").select("key", "context", F.lit(0).cast("long"), "to"))
+        .groupBy("key", "context")
         .agg(F.min("from").alias("from"), F.max("to").alias("to"))
     )
     start, end = F.col("first") + F.col("from"), F.col("first") + F.col("to") + length
     return (
-        mixed.join(splittable(found), "context")
+        mixed.join(splittable(found), ["key", "context"])
         .select("id", start.alias("start"), end.alias("end"))
         .union(shared.df.where("not mixed").select("id", "first", F.col("last") + length))
         .groupBy("id")
@@ -298,7 +299,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     ignored.
     """
     texts = docs.select("doc_id", utf8(docs["text"]).alias("text")).withColumn(
-        "id", F.struct("doc_id", F.hash("text").alias("text_hash"))
+        "id", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     )
     ranges = repeated_ranges(texts.select("id", "text"), length)
 

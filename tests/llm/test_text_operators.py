@@ -13,12 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyrank.llm.decontaminate import benchmark_hits, benchmark_index, without_benchmarks
+from tallyrank.llm.decontaminate import WindowIndex, benchmark_hits, benchmark_index, without_benchmarks
 from tallyrank.llm.language_id import fit_languages, language_column, with_known_language
 from tallyrank.llm.license_wording import WORDING
 from tallyrank.llm.licenses import license_column, scan
 from tallyrank.llm.main_text import main_text, main_text_column, minimum_cut
-from tallyrank.llm.token_store import CachedEncoder, PerfectHash, read_token_store, write_token_store
+from tallyrank.llm.token_store import CachedEncoder, PerfectHash, open_folder, read_token_store, write_token_store
 from tallyrank.llm.url_rules import url_host, url_path, url_verdict
 
 RULES = [
@@ -198,6 +198,18 @@ def test_benchmark_hits_match_a_search_for_every_window(spark):
         benchmark_index(spark.createDataFrame(items, "item_id long, text string"), max_bytes=5)
 
 
+def test_window_index_is_small_for_large_test_sets():
+    rng = random.Random(1)
+    words = [f"w{i}".encode() for i in range(50_000)]
+    items = [(str(i), b" ".join(rng.choices(words, k=2_000))) for i in range(500)]
+    size = sum(len(t) for _, t in items)
+    index = WindowIndex(items)
+    held = index.ids.nbytes + sum(a.nbytes + b.nbytes for a, b, _ in index.windows.values())
+    assert held < 4 * size
+    inside = b" ".join(items[7][1].split()[100:130])
+    assert index.scan(b"new " + inside + b" new") == (32, 30, {"7"})
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -223,6 +235,15 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def test_folders_of_other_schemes():
+    assert open_folder("file:///a/b")[1] == open_folder("/a/b")[1] == "/a/b"
+    for scheme in ("s3", "s3a", "s3n"):
+        try:
+            assert open_folder(f"{scheme}://bucket/folder?region=eu-west-1")[1] == "bucket/folder"
+        except NotImplementedError:  # built without S3
+            pytest.skip("no S3 file system here")
+
+
 def test_cached_encoder_equals_the_tokenizer(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as f:
         encoder = CachedEncoder(f.read(), "<u2")
