@@ -8,17 +8,13 @@ the side with most votes wins, ties going to the larger total margin.
 from __future__ import annotations
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
 from tallyrank.llm.texts import utf8
 
@@ -33,8 +29,9 @@ FAMILIES = {
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs.split()}
 UNKNOWN = "und"
 FEATURES = 4096
-# Separators are learned side by side, since each is a chain of small jobs.
-_FITS_AT_ONCE = 8
+# Steps of learning a separator, and how much each shrinks its weights.
+_STEPS = 300
+_SHRINK = 1e-4
 
 # A-Z lower-cased; ASCII characters that are no letters become spaces.
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
@@ -53,12 +50,35 @@ def trigram_vector(text: bytes) -> np.ndarray:
     return counts / (np.sqrt(counts @ counts) or 1)
 
 
-@F.arrow_udf(ArrayType(FloatType()))
 def _trigrams(texts: pa.Array) -> pa.Array:
     rows = [trigram_vector(t.as_py()).astype(np.float32) for t in texts]
     return pa.array(rows, pa.list_(pa.float32()))
 
 
+def separator(features: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and offset of a linear support vector machine; ``side`` is 0 or 1 for each row.
+
+    Minimises the mean squared hinge loss by gradient steps with momentum.
+    The rows have length 1 at most, which bounds the size of a safe step.
+    """
+    sign = np.where(side > 0.5, 1, -1).astype(np.float32)
+    rows = np.hstack([features, np.ones((len(features), 1), np.float32)]) * sign[:, None]
+    best = ahead = np.zeros(rows.shape[1], np.float32)
+    for step in range(_STEPS):
+        lacking = np.maximum(0, 1 - rows @ ahead)
+        following = ahead + (2 * (lacking @ rows) / len(rows) - _SHRINK * ahead) / (4 + _SHRINK)
+        ahead = following + step / (step + 3) * (following - best)
+        best = following
+    return best[:-1].astype(float), float(best[-1])
+
+
+def _separate(group: pd.DataFrame) -> pd.DataFrame:
+    # Sums of floats depend a little on the order of the rows, and these arrive in any.
+    group = group.sort_values("doc_id", ignore_index=True)
+    weights, offset = separator(np.stack(group["features"].to_numpy()), group["side"].to_numpy())
+    return pd.DataFrame({"pair": group["pair"].iloc[:1], "weights": [weights], "offset": [offset]})
+
+
 class LanguageModel:
     """One linear separator for each pair of families and each pair of languages in a family."""
 
@@ -115,25 +135,26 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = 800) -> Language
         *(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, docs_per_language / n)))
     )
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]
-    sample = (
-        labelled.where(drawn)
-        .select("lang", array_to_vector(_trigrams(utf8("text"))).alias("features"))
-        .persist()
+    # Which pairs each language helps to separate, and whether on the second side.
+    uses = labelled.sparkSession.createDataFrame(
+        [
+            (lang, number, float(side))
+            for number, pair in enumerate(model.pairs)
+            for side, langs in enumerate(model.sides(pair))
+            for lang in langs
+        ],
+        "lang string, pair int, side double",
     )
-    learner = LinearSVC(regParam=1e-4, maxIter=25, standardization=False)
-
-    def separate(pair: tuple[str, str]) -> LinearSVCModel:
-        one, two = model.sides(pair)
-        rows = sample.where(F.col("lang").isin(one + two)).select(
-            F.col("lang").isin(two).cast("double").alias("label"), "features"
-        )
-        return learner.fit(rows)
-
-    sample.count()
-    with ThreadPoolExecutor(_FITS_AT_ONCE) as pool:
-        for i, fitted in enumerate(pool.map(inheritable_thread_target(sample.sparkSession)(separate), model.pairs)):
-            model.weights[i], model.offsets[i] = fitted.coefficients.toArray(), fitted.intercept
-    sample.unpersist()
+    features = F.arrow_udf(_trigrams, "array<float>")(utf8("text")).alias("features")
+    sample = labelled.where(drawn).select("doc_id", "lang", features)
+    fitted = (
+        sample.join(F.broadcast(uses), "lang")
+        .select("pair", "side", "doc_id", "features")
+        .groupBy("pair")
+        .applyInPandas(_separate, "pair int, weights array<double>, offset double")
+    )
+    for pair, weights, offset in fitted.collect():
+        model.weights[pair], model.offsets[pair] = weights, offset
     return model
 
 

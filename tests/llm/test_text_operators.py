@@ -224,6 +224,22 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert [r[0] for r in kept] == ["de"]
 
 
+def test_many_languages_are_learned_together(spark):
+    """Twenty languages made up for this test, each with letters of its own."""
+    rng = random.Random(3)
+    names = [f"l{i:02}" for i in range(17)] + ["en", "de", "nl"]
+    rows = [
+        (n, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz"[i : i + 5], k=4)) for _ in range(20)), name)
+        for i, name in enumerate(names)
+        for n in range(100 * i, 100 * i + 12)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.select("lang", language_column("text", fit_languages(docs))["lang"].alias("found"))
+    assert found.where("lang = found").count() >= 0.95 * len(rows)
+    one = docs.where("lang = 'en'")
+    assert with_known_language(one).count() == 12
+
+
 def test_texts_without_any_language_label_are_kept(spark):
     rows = [(1, "Some words", None), (2, " 12 !", None), (3, "\u6f22\u5b57", None), (4, None, None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
