@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators import graph as G
 from tallyrank.operators import links as L
 from tallyrank.operators import pagerank as PR
-from tallyrank.operators import neighbourhoods, ranking, regions, search, sketches, snapshots, traversal
+from tallyrank.operators import communities, neighbourhoods, ranking, regions, search, sketches, snapshots, traversal
 from tallyrank.operators.joins import bounded_broadcast
 from tallyrank.plans import links as links_sql
 from tallyrank.plans.links import articles, merge_snapshots
@@ -172,6 +172,18 @@ def page_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _measured(spark, data_dir, neighbourhoods.core_numbers)
 
 
+def page_communities(spark: SparkSession, data_dir: str, stats: str | None = None) -> DataFrame:
+    """vid, community: pages that link mostly among themselves, named after the smallest id.
+
+    How clear-cut the division is (modularity) and its number of communities
+    are written to ``stats``, or to a new work folder.
+    """
+    g = _graph(spark, data_dir)
+    found = PR.cut_lineage(communities.communities(g.kept.select("vid"), g.pruned))
+    write_table(communities.modularity(found, g.pruned), stats or work_folder(spark, "community-stats"))
+    return found.withColumnRenamed("node", "vid")
+
+
 def _measured(
     spark: SparkSession, data_dir: str, measure: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
