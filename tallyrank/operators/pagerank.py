@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.operators.components import splittable
+from tallyrank.operators.components import connected_components, splittable
 from tallyrank.session import shared_root
 from tallyrank.sources.scratch import store
 from tallyrank.sources.versioned import read_if_present
@@ -200,24 +200,33 @@ def link_pagerank_by_round(
 def surviving_pages(distinct_pairs: DataFrame) -> DataFrame:
     """title of the pages that hold a link rank after every round, however many there are.
 
-    These lie on a cycle of links or can be reached from one. Each round
-    keeps the targets of the pages left so far, until none drops out.
+    These lie on a cycle of links or can be reached from one. A page without
+    in-links drops out, and so does whatever hangs on it alone: the pages
+    whose one in-link comes from it or from another page that hangs on it.
+    Whole chains and trees go at once. The loop ends when no page drops out.
     """
-    pairs = cut_lineage(distinct_pairs)
-    alive = store(pairs.select(F.col("dst").alias("title")).distinct(), "survivors")
-    n = alive.df.count()
+    pairs = store(distinct_pairs.select("src", "dst"), "links")
     while True:
-        still = store(
-            pairs.join(splittable(alive.df.withColumnRenamed("title", "src")), "src", "left_semi")
-            .select(F.col("dst").alias("title"))
-            .distinct(),
-            "survivors",
+        sources = pairs.df.select(F.col("dst").alias("title"), "src").union(
+            pairs.df.select("src", F.lit(None).cast("string")).distinct()
         )
-        left = still.df.count()
-        alive.drop()
-        if left == n:
-            return still.df
-        alive, n = still, left
+        linked = store(
+            sources.groupBy("title").agg(F.count("src").alias("n_in"), F.min("src").alias("src")), "in-links"
+        )
+        unlinked = linked.df.where("n_in = 0").select(F.col("title").alias("node"))
+        if unlinked.isEmpty():
+            linked.drop()
+            return pairs.df.select(F.col("dst").alias("title")).distinct()
+        # Pages joined by only in-links hang on one page with none or several, or lie around a cycle.
+        hanging = connected_components(linked.df.where("n_in = 1").select("title", "src"))
+        lost = hanging.join(splittable(unlinked), "node").select("component")
+        dropped = hanging.join(splittable(lost), "component", "left_semi").select("node").union(unlinked)
+        left = store(
+            pairs.df.join(splittable(dropped.withColumnRenamed("node", "src")), "src", "left_anti"), "links"
+        )
+        pairs.drop()
+        linked.drop()
+        pairs = left
 
 
 def link_pagerank_converged(

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,3 +201,35 @@ def test_link_ranks_in_the_limit(spark):
     close({r["title"]: r["rank"] for r in ranks.collect()}, {"c": c, "d": d, "e": e, "f": 0.15 + 0.85 * e, "g": 1.0}, 1e-6)
     none = PR.link_pagerank_converged(spark.createDataFrame([("a", "b")], "src string, dst string"))
     assert none.count() == 0
+
+
+def jobs_for(spark, links, group):
+    """The surviving pages of some links, and how many Spark jobs finding them took."""
+    context = spark.sparkContext
+    context.setJobGroup(group, "surviving pages")
+    try:
+        found = PR.surviving_pages(spark.createDataFrame(links, "src string, dst string")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return {r["title"] for r in found}, len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_surviving_pages_equal_endless_rounds(spark):
+    dice = random.Random(3)
+    links = sorted({(f"p{dice.randrange(70)}", f"p{dice.randrange(70)}") for _ in range(62)})
+    alive = {dst for _, dst in links}
+    for _ in range(70):
+        alive = {dst for src, dst in links if src in alive}
+    assert 0 < len(alive) < len({dst for _, dst in links})
+    assert jobs_for(spark, links, "random")[0] == alive
+
+
+def test_long_chains_take_few_jobs(spark):
+    def chain(length):
+        return [(f"c{i}", f"c{i + 1}") for i in range(length)] + [("a", "b"), ("b", "a"), ("b", "end")]
+
+    survivors, few = jobs_for(spark, chain(20), "short")
+    assert survivors == {"a", "b", "end"}
+    survivors, more = jobs_for(spark, chain(400), "long")
+    assert survivors == {"a", "b", "end"}
+    assert more < 2 * few
