@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.components import connected_components
-from tallyrank.operators.pagerank import cut_lineage
+from tallyrank.sources.scratch import ScratchTable, store
 
 
 def weakly_connected_components(kept: DataFrame, pruned: DataFrame) -> DataFrame:
@@ -22,31 +24,38 @@ def shortest_hops(kept: DataFrame, pruned: DataFrame, start: DataFrame) -> DataF
 
     Breadth-first search by frontier expansion: each round joins the
     frontier to its out-edges, drops vertices already reached and writes
-    the new frontier as a table. The reached set is the union of the
-    frontier tables, so every round's plan reads only tables.
+    the new frontier as a table. Tables of similar size are merged, so their
+    number grows with the logarithm of the vertices, not with the rounds.
     """
-    edges = cut_lineage(
-        pruned.where(F.col("src_vid") != F.col("dst_vid")).select("src_vid", "dst_vid")
-    )
-    frontier = cut_lineage(
-        start.select("vid").distinct().join(kept.select("vid"), "vid", "left_semi")
+    edges = store(pruned.where(F.col("src_vid") != F.col("dst_vid")).select("src_vid", "dst_vid"), "edges")
+    frontier = store(
+        start.select("vid").distinct().join(kept.select("vid"), "vid", "left_semi").withColumn("hops", F.lit(0)),
+        "reached",
     )
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    hops = 0
-    while frontier.limit(1).count() > 0:
+    reached: list[tuple[ScratchTable, int]] = []
+    hops, n = 0, frontier.df.count()
+    while n:
         hops += 1
-        reached = levels[0]
-        for level in levels[1:]:
-            reached = reached.unionByName(level)
-        frontier = cut_lineage(
-            frontier.withColumnRenamed("vid", "src_vid")
-            .join(edges, "src_vid")
+        reached.append((frontier, n))
+        following = store(
+            frontier.df.select(F.col("vid").alias("src_vid"))
+            .join(edges.df, "src_vid")
             .select(F.col("dst_vid").alias("vid"))
             .distinct()
-            .join(reached.select("vid"), "vid", "left_anti")
+            .join(_together(reached).select("vid"), "vid", "left_anti")
+            .withColumn("hops", F.lit(hops)),
+            "reached",
         )
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select("vid", F.col("hops").cast("int"))
+        while len(reached) > 1 and reached[-2][1] <= 2 * reached[-1][1]:
+            similar = reached[-2:]
+            merged = store(_together(similar), "reached")
+            for table, _ in similar:
+                table.drop()
+            reached[-2:] = [(merged, sum(rows for _, rows in similar))]
+        frontier, n = following, following.df.count()
+    edges.drop()
+    return _together([*reached, (frontier, n)])
+
+
+def _together(tables: list[tuple[ScratchTable, int]]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (table.df for table, _ in tables))

@@ -164,6 +164,14 @@ def test_components_and_hops(spark):
     assert shortest_hops(kept, pruned, missing).count() == 0
 
 
+def test_hops_along_a_path_with_shortcuts_back(spark):
+    ends = [(i, i + 1) for i in range(12)] + [(i, i // 2) for i in range(12)] + [(3, 20), (20, 21)]
+    kept = spark.range(30).withColumnRenamed("id", "vid")
+    pruned = spark.createDataFrame(ends, "src_vid long, dst_vid long")
+    rows = shortest_hops(kept, pruned, spark.createDataFrame([(0,)], "vid long")).collect()
+    assert sorted(rows) == [(i, i) for i in range(13)] + [(20, 4), (21, 5)]
+
+
 def test_graph_round_has_one_shuffle(spark, five):
     g = page_graph(five)
     ranks = PR.graph_pagerank_unscaled(g.kept, g.pruned, 3)
