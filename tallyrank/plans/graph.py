@@ -88,9 +88,11 @@ def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     a = articles(spark, data_dir)
-    edges = G.keyed_edges(L.extract_links(a))
-    g = page_graph(a)
-    return G.graph_stats(a, edges, g.kept, g.pruned)
+    return _stats_of(a, page_graph(a))
+
+
+def _stats_of(article_rows: DataFrame, g: PageGraph) -> DataFrame:
+    return G.graph_stats(article_rows, G.keyed_edges(L.extract_links(article_rows)), g.kept, g.pruned)
 
 
 def out_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +275,7 @@ def pagerank_link_resume(
 
 @dataclass
 class RankedGraph:
+    graph: PageGraph
     ranks: DataFrame  # vid, title, rank (rescaled)
     n_vertices: int
     n_edges: int
@@ -284,7 +287,7 @@ _RANKED: dict[tuple[int, str], RankedGraph] = {}
 def rank_graph(g: PageGraph, iterations: int = PR.ITERATIONS) -> RankedGraph:
     ranks, n_vertices = PR.graph_pagerank_counted(g.kept, g.pruned, iterations)
     n_edges = g.pruned.agg(F.coalesce(F.sum("multiplicity"), F.lit(0))).first()[0]
-    return RankedGraph(ranks, n_vertices, int(n_edges))
+    return RankedGraph(g, ranks, n_vertices, int(n_edges))
 
 
 def ranked_graph(
@@ -333,9 +336,10 @@ def top_pages_graph(
     Optionally writes the report lines and the one-row graph statistics.
     """
     quarantine = quarantine_path or work_folder(spark, "quarantine")
-    top = _top_graph(ranked_graph(spark, data_dir, quarantine_path=quarantine, iterations=iterations), k)
+    ranked = ranked_graph(spark, data_dir, quarantine_path=quarantine, iterations=iterations)
+    top = _top_graph(ranked, k)
     if stats is not None:
-        write_table(graph_stats(spark, data_dir), stats)
+        write_table(_stats_of(articles(spark, data_dir), ranked.graph), stats)
     if report is not None:
         write_rank_report(top, report, "graph")
     return top
