@@ -14,7 +14,9 @@ from tallyrank.sources.scratch import ScratchTable, store
 
 # A round or level that raises the modularity by less than this has nothing left to find.
 LEAST_RISE = 5e-4
-# Moves of one round can spoil each other; then half as many are tried, down to this share.
+# The share of nodes that may move in one round. If all did, a path numbered in order would only shift.
+FIRST_SHARE = 3 / 4
+# When the moves of a round spoil each other, half as many are tried, down to this share.
 LEAST_SHARE = 1 / 16
 
 
@@ -41,7 +43,7 @@ def communities(nodes: DataFrame, edges: DataFrame, least_rise: float = LEAST_RI
         members, around, rise = _settle(links.df, members, n_ends, least_rise)
         moved = members.df.select(F.col("node").alias("community"), F.col("community").alias("joined"))
         division = store(
-            division.join(splittable(moved), "community", "left").select(
+            division.join(moved, "community", "left").select(
                 "node", F.coalesce("joined", "community").alias("community")
             ),
             "division",
@@ -103,7 +105,7 @@ def _settle(
     """
     around = store(_surroundings(links, members.df), "around")
     first = reached = _quality(members.df, around.df, n_ends)
-    share, quiet, round_no = 1.0, 0, 0
+    share, quiet, round_no = FIRST_SHARE, 0, 0
     while quiet < 2 and share >= LEAST_SHARE:
         round_no += 1
         moved = store(_moves(around.df, n_ends, round_no, share), "members")
@@ -129,12 +131,12 @@ def _surroundings(links: DataFrame, members: DataFrame) -> DataFrame:
     totals = members.groupBy("community").agg(F.sum("degree").alias("total"))
     placed = members.join(splittable(totals), "community")
     counts = (
-        links.join(splittable(placed.select(F.col("node").alias("other"), "community", "total")), "other")
+        links.join(placed.select(F.col("node").alias("other"), "community", "total"), "other")
         .groupBy("node", "community", "total")
         .agg(F.sum("n").alias("n"))
     )
     own = placed.select("node", "degree", F.col("community").alias("own"), F.col("total").alias("own_total"))
-    return counts.join(splittable(own), "node")
+    return counts.join(own, "node")
 
 
 def _quality(members: DataFrame, around: DataFrame, n_ends: int) -> float:

@@ -81,6 +81,11 @@ def test_as_good_as_single_moves_in_any_order(spark):
     assert divided(spark, turned) == found
 
 
+def test_a_path_numbered_in_order(spark):
+    links = [(i, i + 1, 1) for i in range(5000)]
+    assert quality(divided(spark, links), links) > 0.9
+
+
 def test_odd_nodes_and_edges(spark):
     links = [(1, 2, 1), (2, 1, 1), (3, 3, 7), (None, 4, 1), (4, None, 1)]
     assert divided(spark, links, [1, 2, 3, 4, 5, 5]) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
