@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.components import splittable
+from tallyrank.sources.scratch import store
 
 MOST_EDITS = 2
 # Strings with more characters than this are compared by their parts.
@@ -72,17 +73,9 @@ def _parts_nearby(text: Column) -> Column:
     )
 
 
-def nearest_spellings(wrong: DataFrame, right: DataFrame, edits: Column) -> DataFrame:
-    """wrong, right, distance: for each wrong string the nearest right ones, all if several are equally near.
-
-    Both tables have one column of distinct strings. ``edits`` tells how many
-    characters may be inserted, deleted or replaced, as an expression over
-    ``wrong``; two at most. Strings without a match, and nulls, give no row.
-    """
-    text = F.col("wrong")
-    asked = wrong.toDF("wrong").withColumn("edits", F.least(edits, F.lit(MOST_EDITS)))
-    known = right.toDF("right")
-    length = F.length("right")
+def _meeting(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """wrong, edits, right: the pairs that share a key, among them all within the edits allowed."""
+    text, length = F.col("wrong"), F.length("right")
     pairs = [
         (
             asked.where(F.length(text) <= SHORT).withColumn("key", F.explode(_deletions(text, F.col("edits")))),
@@ -95,13 +88,25 @@ def nearest_spellings(wrong: DataFrame, right: DataFrame, edits: Column) -> Data
             known.where(length > SHORT - MOST_EDITS).withColumn("key", F.explode(_parts(F.col("right")))),
         ),
     ]
-    one, two = (a.join(b, "key").select("wrong", "edits", "right") for a, b in pairs)
-    near = (
-        one.union(two)
-        .distinct()
+    # Each string has hundreds of keys, which the planner's size estimate leaves out: it would broadcast them.
+    one, two = (a.join(b.hint("merge"), "key").select("wrong", "edits", "right") for a, b in pairs)
+    return one.union(two).distinct()
+
+
+def nearest_spellings(wrong: DataFrame, right: DataFrame, edits: Column) -> DataFrame:
+    """wrong, right, distance: for each wrong string the nearest right ones, all if several are equally near.
+
+    Both tables have one column of distinct strings. ``edits`` tells how many
+    characters may be inserted, deleted or replaced, as an expression over
+    ``wrong``; two at most. Strings without a match, and nulls, give no row.
+    """
+    asked = wrong.toDF("wrong").withColumn("edits", F.least(edits, F.lit(MOST_EDITS)))
+    near = store(
+        _meeting(asked, right.toDF("right"))
         .withColumn("distance", F.levenshtein("wrong", "right", MOST_EDITS))
-        .where(F.col("distance").between(0, F.col("edits")))
-    )
+        .where(F.col("distance").between(0, F.col("edits"))),
+        "spellings",
+    ).df
     best = near.groupBy("wrong").agg(F.min("distance").alias("distance"))
     return near.join(splittable(best), ["wrong", "distance"]).select("wrong", "right", "distance")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyrank.operators.search import keywords, search
-from tallyrank.operators.spelling import link_suggestions, nearest_spellings
+from tallyrank.operators.spelling import _meeting, link_suggestions, nearest_spellings
 from tallyrank.plans import graph
 
 ARTICLE = "path string, line_no long, id long, title string, xml string, page long"
@@ -97,6 +97,16 @@ def test_nearest_spellings_match_all_pairs(spark):
     assert len(expected) > 80
 
 
+def test_keys_of_spellings_are_never_broadcast(spark, tmp_path):
+    # A file of 300 words looks small to the planner, but the words have about 60,000 keys.
+    spark.range(300).selectExpr("repeat(cast(id as string), 8) word").write.parquet(f"{tmp_path}/words")
+    words = spark.read.parquet(f"{tmp_path}/words")
+    asked = words.select(F.col("word").alias("wrong"), F.lit(2).alias("edits"))
+    plan = _meeting(asked, words.toDF("right"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [key" not in plan
+    assert plan.count("SortMergeJoin [key") >= 2
+
+
 def test_suggestions_count_links(spark):
     titles = spark.createDataFrame([("battleofx", "Battle of X"), ("battleofx", "battle of x"), ("sea", "Sea")], "key string, title string")
     targets = spark.createDataFrame([("batleofx",), ("batleofx",), ("see",), ("battleofx",)], "key string")
