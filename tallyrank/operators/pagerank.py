@@ -18,8 +18,8 @@ the previous ranks once, so the plan grows linearly with the rounds.
 
 The iterate-to-convergence variants (graph and personalised) cut lineage
 every few rounds by writing the ranks as a table in the shared checkpoint
-folder, and stop once the largest relative change of a round is below a
-tolerance. The resumable variants
+folder, and stop once no rank has a relative change above a tolerance left
+to take up. The resumable variants
 write the ranks and round number after every round to a state folder and
 continue from the last completed round when restarted.
 """
@@ -29,7 +29,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.components import connected_components, splittable
@@ -89,18 +89,24 @@ class Edges:
     def table(self) -> DataFrame:
         return self.usual if self.heavy is None else self.usual.unionByName(self.heavy)
 
-    def sent(self, ranks: DataFrame) -> DataFrame:
-        """What each edge carries from the rank of its source to its target: ``ranks``' columns."""
-        source, target, share = self.usual.columns
-        node = ranks.columns[0]
+    def with_sources(self, ranks: DataFrame) -> DataFrame:
+        """The edges with what ``ranks`` holds of their sources, which its first column names."""
+        source = self.usual.columns[0]
         if self.heavy is not None:
             ranks = cut_lineage(ranks)  # it is read twice
-        ranks = ranks.withColumnRenamed(node, source)
+        ranks = ranks.withColumnRenamed(ranks.columns[0], source)
         carried = self.usual.join(ranks, source)
         if self.heavy is not None:
             few = ranks.join(F.broadcast(self.heavy_sources), source, "left_semi")
             carried = carried.unionByName(self.heavy.join(F.broadcast(few), source))
-        return carried.select(F.col(target).alias(node), (F.col("rank") * F.col(share)).alias("rank"))
+        return carried
+
+    def sent(self, ranks: DataFrame) -> DataFrame:
+        """What each edge carries from the rank of its source to its target: ``ranks``' columns."""
+        _, target, share = self.usual.columns
+        return self.with_sources(ranks).select(
+            F.col(target).alias(ranks.columns[0]), (F.col("rank") * F.col(share)).alias("rank")
+        )
 
 
 def stored_edges(edges: DataFrame) -> Edges:
@@ -128,16 +134,18 @@ def stored_edges(edges: DataFrame) -> Edges:
 # ----------------------------------------------------------------------------
 
 
-def link_edges(distinct_pairs: DataFrame) -> Edges:
+def link_shares(distinct_pairs: DataFrame) -> DataFrame:
     """src, dst, share = 1 / out_degree(src) for distinct (src, dst) pairs."""
     degree = distinct_pairs.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    return stored_edges(
-        distinct_pairs.join(splittable(degree), "src").select(
-            "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")
-        )
+    return distinct_pairs.join(splittable(degree), "src").select(
+        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share")
     )
 
 
+def link_edges(distinct_pairs: DataFrame) -> Edges:
+    return stored_edges(link_shares(distinct_pairs))
+
+
 def link_initial_ranks(edges: Edges) -> DataFrame:
     return edges.table.select(F.col("src").alias("title")).distinct().withColumn("rank", F.lit(1.0))
 
@@ -234,7 +242,7 @@ def link_pagerank_converged(
 ) -> DataFrame:
     """title, rank of the surviving pages in the limit of endless rounds."""
     pages = surviving_pages(distinct_pairs)
-    edges = link_edges(distinct_pairs)
+    edges = Edges(link_shares(distinct_pairs))
     return iterate_to_convergence(pages, edges, pages.withColumn("rank", F.lit(1.0)), None, reset, tolerance)
 
 
@@ -243,16 +251,18 @@ def link_pagerank_converged(
 # ----------------------------------------------------------------------------
 
 
-def graph_edges(pruned: DataFrame) -> Edges:
+def graph_shares(pruned: DataFrame) -> DataFrame:
     """src_vid, dst_vid, share = multiplicity / out_degree(src)."""
     degree = pruned.groupBy("src_vid").agg(F.sum("multiplicity").alias("out_degree"))
-    return stored_edges(
-        pruned.join(splittable(degree), "src_vid").select(
-            "src_vid", "dst_vid", (F.col("multiplicity") / F.col("out_degree")).alias("share")
-        )
+    return pruned.join(splittable(degree), "src_vid").select(
+        "src_vid", "dst_vid", (F.col("multiplicity") / F.col("out_degree")).alias("share")
     )
 
 
+def graph_edges(pruned: DataFrame) -> Edges:
+    return stored_edges(graph_shares(pruned))
+
+
 def _spread_round(
     ids: DataFrame, edges: Edges, ranks: DataFrame, base: DataFrame | None, reset: float
 ) -> DataFrame:
@@ -322,11 +332,31 @@ def graph_pagerank(
     return graph_pagerank_counted(kept, pruned, iterations, reset)[0]
 
 
-def _max_relative_change(new: DataFrame, old: DataFrame) -> float:
-    joined = new.alias("n").join(old.alias("o"), new.columns[0], "full")
-    diff = F.abs(F.coalesce(F.col("n.rank"), F.lit(0.0)) - F.coalesce(F.col("o.rank"), F.lit(0.0)))
-    scale = F.greatest(F.abs(F.coalesce(F.col("n.rank"), F.lit(0.0))), F.lit(1e-300))
-    return joined.agg(F.max(diff / scale)).first()[0] or 0.0
+def _moving(tolerance: float) -> Column:
+    """Whether a node's pending change still matters beside its rank."""
+    return F.abs("change") > F.abs("rank") * tolerance
+
+
+def _change_round(edges: Edges, state: DataFrame, reset: float, tolerance: float) -> DataFrame:
+    """node, rank, change: nodes take up the changes that matter and send them on; smaller ones wait.
+
+    Each node has an edge to itself without a share, which carries its own
+    row. So the state is read once, and the plan grows linearly with the rounds.
+    """
+    _, target, share = (F.col(c) for c in edges.usual.columns)
+    moving, own = _moving(tolerance), share.isNull()
+    taken = F.when(moving, F.col("change")).otherwise(0.0)
+    return (
+        edges.with_sources(state)
+        .where(own | moving)
+        .select(
+            target.alias(state.columns[0]),
+            F.when(own, F.col("rank") + taken).otherwise(0.0).alias("rank"),
+            F.when(own, F.col("change") - taken).otherwise(F.col("change") * share * (1.0 - reset)).alias("change"),
+        )
+        .groupBy(state.columns[0])
+        .agg(F.sum("rank").alias("rank"), F.sum("change").alias("change"))
+    )
 
 
 def iterate_to_convergence(
@@ -339,25 +369,39 @@ def iterate_to_convergence(
     rounds_per_check: int = 10,
     max_rounds: int = 10_000,
 ) -> DataFrame:
-    """Run rounds until the largest relative change of one round is below ``tolerance``.
+    """Run rounds until no rank has a relative change above ``tolerance`` to take up.
 
     ``ids`` names the nodes in its only column.
     ``base`` gives the per-vertex restart term (vid, b); None means ``reset``
-    for every vertex. Lineage is cut by writing the ranks out after every
-    ``rounds_per_check`` rounds, where convergence is tested.
+    for every vertex. Rounds move changes instead of ranks: most nodes settle
+    long before the last, and their edges then carry nothing. Changes too small
+    to send add up at their node and are part of the result. Lineage is cut by
+    writing the state out after every ``rounds_per_check`` rounds, where
+    convergence is tested.
     """
     node = ids.columns[0]
-    ids = materialize(ids, node)
+    loops = ids.select(F.col(node), F.col(node), F.lit(None).cast("double"))
+    edges = stored_edges(edges.table.union(loops))
+    restart = ids.select(node, F.lit(reset if base is None else 0.0).alias("change"))
     if base is not None:
-        base = materialize(base, node)
+        restart = restart.union(base.select(node, "b"))
     ranks = cut_lineage(ranks)
+    # The first change of a rank is what a whole round would make of it, less the rank itself.
+    first = restart.union(ranks.select(node, -F.col("rank"))).union(
+        edges.sent(ranks).select(node, F.col("rank") * (1.0 - reset))
+    )
+    state = (
+        first.select(node, F.lit(0.0).alias("rank"), "change")
+        .union(ranks.select(node, "rank", F.lit(0.0)))
+        .groupBy(node)
+        .agg(F.sum("rank").alias("rank"), F.sum("change").alias("change"))
+    )
     for _ in range(0, max_rounds, rounds_per_check):
-        for _ in range(rounds_per_check - 1):
-            ranks = _spread_round(ids, edges, ranks, base, reset)
-        before = cut_lineage(ranks)
-        ranks = cut_lineage(_spread_round(ids, edges, before, base, reset))
-        if _max_relative_change(ranks, before) < tolerance:
-            return ranks
+        for _ in range(rounds_per_check):
+            state = _change_round(edges, state, reset, tolerance)
+        state = cut_lineage(state)
+        if state.where(_moving(tolerance)).isEmpty():
+            return state.select(node, (F.col("rank") + F.col("change")).alias("rank"))
     raise RuntimeError(f"ranks still change by over {tolerance} after {max_rounds} rounds")
 
 
@@ -367,7 +411,7 @@ def graph_pagerank_converged(
     """vid, title, rank of the fixed point, rescaled to sum to the vertex count."""
     ids = kept.select("vid")
     ranks = ids.withColumn("rank", F.lit(1.0))
-    fixed = iterate_to_convergence(ids, graph_edges(pruned), ranks, None, reset, tolerance)
+    fixed = iterate_to_convergence(ids, Edges(graph_shares(pruned)), ranks, None, reset, tolerance)
     return with_titles(scaled_to_count(fixed), kept)
 
 
@@ -391,7 +435,7 @@ def personalized_pagerank(
     base = seed_ids.withColumn("b", F.lit(reset / n_seeds))
     ids = kept.select("vid")
     start = base.select("vid", F.col("b").alias("rank"))
-    ranks = iterate_to_convergence(ids, graph_edges(pruned), start, base, reset, tolerance)
+    ranks = iterate_to_convergence(ids, Edges(graph_shares(pruned)), start, base, reset, tolerance)
     positive = ranks.where(F.col("rank") > 0)
     total = positive.agg(F.sum("rank"))
     scored = positive.select("vid", (F.col("rank") / total.scalar()).alias("score"))

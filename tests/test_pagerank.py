@@ -180,6 +180,16 @@ def test_graph_round_has_one_shuffle(spark, five):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_settled_pages_send_nothing(spark):
+    pruned = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "src_vid long, dst_vid long, multiplicity long")
+    loops = spark.sql("SELECT id, id, cast(null AS double) FROM range(1, 3)")
+    edges = PR.stored_edges(PR.graph_shares(pruned).union(loops))
+    state = spark.createDataFrame([(1, 1.0, 0.5), (2, 1.0, 1e-12)], "vid long, rank double, change double")
+    rows = {r["vid"]: (r["rank"], r["change"]) for r in PR._change_round(edges, state, 0.15, 1e-9).collect()}
+    # Page 1 takes up its change and sends 0.85 of it; that of page 2 is too small and waits.
+    assert rows == {1: (1.5, 0.0), 2: (1.0, pytest.approx(0.425 + 1e-12, rel=1e-14))}
+
+
 def test_a_source_with_most_links_is_spread_over_the_partitions(spark):
     links = [("", f"t{i}") for i in range(400)] + [(f"t{i}", f"t{i + 1}") for i in range(40)] + [("t1", "")]
     pairs = spark.createDataFrame(links, "src string, dst string")
