@@ -240,10 +240,22 @@ def surviving_pages(distinct_pairs: DataFrame) -> DataFrame:
 def link_pagerank_converged(
     distinct_pairs: DataFrame, reset: float = RESET, tolerance: float = 1e-9
 ) -> DataFrame:
-    """title, rank of the surviving pages in the limit of endless rounds."""
-    pages = surviving_pages(distinct_pairs)
-    edges = Edges(link_shares(distinct_pairs))
-    return iterate_to_convergence(pages, edges, pages.withColumn("rank", F.lit(1.0)), None, reset, tolerance)
+    """title, rank of the surviving pages in the limit of endless rounds.
+
+    The rounds move numbers instead of titles. Links of pages that don't survive carry nothing.
+    """
+    pages = store(surviving_pages(distinct_pairs).withColumn("page", F.monotonically_increasing_id()), "pages").df
+    src, dst = (pages.select(F.col("title").alias(end), F.col("page").alias(f"{end}_page")) for end in ("src", "dst"))
+    edges = (
+        link_shares(distinct_pairs)
+        .join(splittable(src), "src")
+        .select("src_page", "dst", "share")
+        .join(splittable(dst), "dst")
+        .select("src_page", "dst_page", "share")
+    )
+    start = pages.select("page", F.lit(1.0).alias("rank"))
+    ranks = iterate_to_convergence(pages.select("page"), Edges(edges), start, None, reset, tolerance)
+    return pages.join(ranks, "page").select("title", "rank")
 
 
 # ----------------------------------------------------------------------------
