@@ -8,6 +8,7 @@ from itertools import product
 
 import pytest
 
+from tallyrank.operators import phrases
 from tallyrank.operators.bursts import best_bursts, word_bursts
 from tallyrank.operators.phrases import repeated_phrases
 
@@ -85,3 +86,18 @@ def test_phrases_match_a_count_of_all_runs(spark):
     frame = spark.createDataFrame([*rows, rows[0]], "path string, line string")
     assert {tuple(r) for r in repeated_phrases(frame, 0.35).collect()} == _phrases([*rows, rows[0]], 0.35)
     assert repeated_phrases(spark.createDataFrame([("f", "a b a b")], "path string, line string")).collect() == []
+
+
+def test_places_of_phrases_hold_no_text(spark, monkeypatch):
+    types, store = [], phrases.store
+
+    def watched(df, name):
+        if name == "places":
+            types.append({kind for _, kind in df.dtypes})
+        return store(df, name)
+
+    monkeypatch.setattr(phrases, "store", watched)
+    frame = spark.createDataFrame([("f", "a b c d"), ("g", "x a b c"), (None, "a b c")], "path string, line string")
+    assert [tuple(r) for r in repeated_phrases(frame).collect()] == [("a b c", 3, 3, 3)]
+    assert len(types) > 2
+    assert set.union(*types) <= {"int", "bigint"}
