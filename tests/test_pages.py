@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tallyrank.functions.pages import page_id, page_key
+from tallyrank.operators.graph import article_edges, prune_graph
 
 # [title, page key, 32-bit page id]
 IDS = [
@@ -36,3 +37,12 @@ def test_page_ids_match_brute_force(spark):
     for r in df.select("title", page_key(F.col("title")).alias("k"), page_id(F.col("title")).alias("vid")).collect():
         assert r["vid"] == java_string_hash(r["k"])
         assert r["k"] == r["title"].lower().replace(" ", "") or r["title"] == "ΣΑΣ"
+
+
+def test_page_ids_are_not_computed_again_for_a_join(spark):
+    articles = spark.createDataFrame([("c 0", "<target>An</target><target>b</target><target>c0</target>")], "title string, xml string")
+    kept = spark.createDataFrame([(3117,)], "vid bigint")
+    pruned = prune_graph(kept, article_edges(articles))
+    assert [tuple(r) for r in pruned.collect()] == [(3117, 3117, 2)]
+    # One for the ends of links where they start, one where they lead to.
+    assert pruned._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 2
