@@ -72,3 +72,10 @@ def test_extract_links_numbering(spark):
     )
     got = [tuple(r) for r in L.extract_links(arts).orderBy("line_no", "n").collect()]
     assert got == [("p", 1, 1, "A", "B"), ("p", 1, 2, "A", "B"), ("p", 1, 3, "A", "C")]
+
+
+def test_lines_are_split_once(spark):
+    dump = spark.createDataFrame([("1\tone\t\t<article/>",), ("1\t\t\t<article/>",), ("1\tone\t\t",), (None,)], "line string")
+    titled = read_articles(dump).where("title != ''")
+    assert [tuple(r) for r in titled.collect()] == [(1, "one", "<article/>")]
+    assert titled._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
